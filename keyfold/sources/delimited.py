@@ -138,6 +138,34 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     )
 
 
+_KINDS = {"string": "string", "integer": "int", "double": "double"}
+
+
+def schema_fields(schema: T.StructType) -> list[Field]:
+    """Positional fields for a declared schema: field ``i`` of a line is column ``schema[i]``."""
+    return [Field(i, f.name, _KINDS[f.dataType.typeName()]) for i, f in enumerate(schema.fields)]
+
+
+def declare_required(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Mark the schema's required columns non-nullable on rows of good lines.
+
+    Good lines have passed every check, so their required values are present; coalescing with
+    a literal records that in the plan, and the columns become non-nullable.
+    """
+    zero = {"string": F.lit(""), "int": F.lit(0), "double": F.lit(0.0)}
+    out = []
+    for f, spec in zip(schema_fields(schema), schema.fields):
+        c = F.col(f.name)
+        if not spec.nullable:
+            c = F.coalesce(c, zero[f.kind])
+        out.append(c.alias(f.name))
+    return rows.select(
+        F.coalesce(F.col("file"), F.lit("")).alias("file"),
+        F.coalesce(F.col("line_no"), F.lit(0)).alias("line_no"),
+        *out,
+    )
+
+
 def apply_schema(
     lines: DataFrame,
     sep: str,
@@ -152,26 +180,11 @@ def apply_schema(
     rows of good lines carry ``file, line_no`` and the typed fields, with non-nullable columns
     where the schema says so; quarantine rows carry the line, the reason and the failing field.
     """
-    kinds = {T.IntegerType(): "int", T.DoubleType(): "double", T.StringType(): "string"}
-    fields = [Field(i, f.name, kinds[f.dataType]) for i, f in enumerate(schema.fields)]
+    fields = schema_fields(schema)
     parsed = parse_delimited(
         lines, sep, fields, min_fields=len(fields), header=header, on_error=on_error
     )
-    good = parsed.where(F.col("reason").isNull())
-    zero = {"string": F.lit(""), "int": F.lit(0), "double": F.lit(0.0)}
-    declared = []
-    for f, spec in zip(fields, schema.fields):
-        c = F.col(f.name)
-        if not spec.nullable:
-            # Good lines have passed every check, so the value is present; coalescing with a
-            # literal records that in the plan and declares the column non-nullable.
-            c = F.coalesce(c, zero[f.kind])
-        declared.append(c.alias(f.name))
-    rows = good.select(
-        F.coalesce(F.col("file"), F.lit("")).alias("file"),
-        F.coalesce(F.col("line_no"), F.lit(0)).alias("line_no"),
-        *declared,
-    )
+    rows = declare_required(parsed.where(F.col("reason").isNull()), schema)
     return rows, quarantined(parsed)
 
 
@@ -181,10 +194,13 @@ def stage_parsed(parsed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     One scan of the input feeds both outputs; later stages read typed Parquet instead of
     re-parsing text, and the written table cuts the lineage.
     """
-    staged = parsed.withColumn("quarantined", F.col("reason").isNotNull())
-    staged.write.mode("errorifexists").partitionBy("quarantined").parquet(folder)
+    part = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
+    staged = parsed.withColumn("part", part)
+    staged.write.mode("errorifexists").partitionBy("part").parquet(folder)
     spark = parsed.sparkSession
     back = spark.read.parquet(folder)
-    good = back.where(~F.col("quarantined")).drop("quarantined")
-    bad = back.where(F.col("quarantined")).select("file", "line_no", "line", "reason", "field")
+    good = back.where(F.col("part") == "good").drop("part")
+    bad = back.where(F.col("part") == "quarantine").select(
+        "file", "line_no", "line", "reason", "field"
+    )
     return good, bad

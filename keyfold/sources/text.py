@@ -35,7 +35,7 @@ def scan_text(
     ``relative_to`` when given. ``max_partitions`` caps the partition count without a shuffle;
     it never changes the rows.
     """
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "false").text(path)
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     located = raw.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
