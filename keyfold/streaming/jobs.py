@@ -264,25 +264,3 @@ def run_dedup_purchases(spark: SparkSession, source: str, out: str, max_files_pe
     _finish(start_dedup_purchases(table_stream(spark, source, max_files_per_trigger), out))
     return appended_rows(spark, f"{out}/table")
 
-
-# DuckDB statements of the final tables over the whole input.
-
-PRODUCT_UNITS_SQL = """
-WITH firsts AS (
-  SELECT * FROM purchases
-  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at) = 1)
-SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units, count(*) AS n_transactions
-FROM firsts WHERE product_id IS NOT NULL GROUP BY product_id
-"""
-
-HOURLY_PRODUCT_ROWS_SQL = """
-SELECT product_id, date_trunc('hour', purchased_at) AS hour_start, count(*) AS n_rows,
-       CAST(sum(quantity) AS BIGINT) AS units
-FROM purchases
-WHERE product_id IS NOT NULL AND received_at <= purchased_at + INTERVAL 1 HOUR
-GROUP BY 1, 2
-"""
-
-LATE_PURCHASES_SQL = """
-SELECT * FROM purchases WHERE received_at > purchased_at + INTERVAL 1 HOUR
-"""
