@@ -7,11 +7,14 @@ from keyfold.functions.columns import (
     fail_on,
     flatten_rows,
     format_fields,
+    format_list,
     is_decimal_text,
     is_int32_text,
+    join_fields,
     join_list,
     parse_double,
     parse_int32,
+    parse_number,
     split_fields,
     text_or_null,
     trim_ascii,
@@ -24,11 +27,14 @@ __all__ = [
     "fail_on",
     "flatten_rows",
     "format_fields",
+    "format_list",
     "is_decimal_text",
     "is_int32_text",
+    "join_fields",
     "join_list",
     "parse_double",
     "parse_int32",
+    "parse_number",
     "split_fields",
     "text_or_null",
     "trim_ascii",

@@ -95,11 +95,39 @@ def text_or_null(c: Column | str) -> Column:
     return F.coalesce(_col(c).cast("string"), F.lit("null"))
 
 
-def format_fields(sep: str, *cols: Column | str) -> Column:
+def join_fields(sep: str, *cols: Column | str) -> Column:
     """Join values as text with ``sep``; missing values are written as 'null'."""
     return F.concat_ws(sep, *[text_or_null(c) for c in cols])
 
 
+def format_fields(template: str, *cols: Column | str) -> Column:
+    """Fill a ``%s`` template with the columns' text, 'null' for a missing value; for example
+    ``format_fields("%s--%s", "total", "key")``. Pass lists through :func:`format_list`."""
+    return F.format_string(template, *[text_or_null(c) for c in cols])
+
+
+def format_list(c: Column | str) -> Column:
+    """An array's elements joined with commas, for use in :func:`format_fields`."""
+    return F.array_join(_col(c), ",")
+
+
+def parse_number(text: Column | str, kind: str = "int", on_error: str = "null") -> Column:
+    """Read text as a 32-bit integer (``kind="int"``) or a finite double (``kind="double"``).
+
+    With ``on_error="null"`` text that is not such a number gives null; with
+    ``on_error="fail"`` it fails the query.
+    """
+    value = parse_int32(text) if kind == "int" else parse_double(text)
+    if on_error == "null":
+        return value
+    if on_error != "fail":
+        raise ValueError("on_error must be 'null' or 'fail'")
+    bad = _col(text).isNotNull() & value.isNull()
+    what = "32-bit integer" if kind == "int" else "finite number"
+    message = F.concat(F.lit(f"not a {what}: "), _col(text))
+    return F.when(bad, F.raise_error(message).cast(kind)).otherwise(value)
+
+
 def join_list(c: Column | str, sep: str = ",") -> Column:
     """Join the elements of a string array with ``sep``."""
     return F.array_join(_col(c), sep)

@@ -40,6 +40,16 @@ from keyfold.operators.relational import (
     union_all,
     unnest,
 )
+from keyfold.operators.reports import (
+    locate_buyers,
+    product_buyer_counts,
+    product_known_location_counts,
+    product_location_counts,
+    product_location_quantities,
+    product_location_sets,
+    product_location_summary,
+    top_products_per_location,
+)
 from keyfold.operators.series import (
     latest_per_key,
     newest_per_time,
@@ -62,9 +72,16 @@ __all__ = [
     "latest_per_key",
     "left_join",
     "list_by_key",
+    "locate_buyers",
     "lookup_join",
     "newest_per_time",
     "one_per_key",
+    "product_buyer_counts",
+    "product_known_location_counts",
+    "product_location_counts",
+    "product_location_quantities",
+    "product_location_sets",
+    "product_location_summary",
     "project",
     "secondary_sort",
     "secondary_sort_rows",
@@ -80,6 +97,7 @@ __all__ = [
     "top_n_totals_distinct",
     "top_n_totals_with_ties",
     "top_n_with_ties",
+    "top_products_per_location",
     "top_values",
     "totals",
     "union_all",

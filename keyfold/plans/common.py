@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keyfold.operators.joins import lookup_join
+from keyfold.operators.reports import UNKNOWN, locate_buyers
 from keyfold.sources.tables import read_table
 
-# The location given to a buyer with no known location.
-UNKNOWN = "unknown"
-
 PURCHASE_COLUMNS = [
     "transaction_id",
     "product_id",
@@ -35,22 +31,7 @@ def with_newest_location(purchase_rows: DataFrame, shopper_rows: DataFrame, keep
     """Give every purchase row its buyer's location from the shopper row with the greatest
     (``keep="last"``) or smallest (``keep="first"``) seq; 'unknown' when the buyer is null,
     unmatched or the chosen location is null. The purchase row count is unchanged."""
-    return lookup_join(
-        purchase_rows,
-        shopper_rows.select("user_id", "location", "seq"),
-        "user_id",
-        values=["location"],
-        order_by="seq",
-        keep=keep,
-        defaults={"location": UNKNOWN},
-    )
-
-
-def located_purchases(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Purchases with a non-null product, each with its buyer's newest location."""
-    rows = purchases(spark, folder).where(F.col("product_id").isNotNull())
-    rows = rows.select("user_id", "product_id", *[c for c in columns if c not in ("user_id", "product_id")])
-    return with_newest_location(rows, shoppers(spark, folder))
+    return locate_buyers(purchase_rows, shopper_rows, "seq", keep)
 
 
 # DuckDB text shared by several reference queries: each user's newest location.

@@ -1,39 +1,19 @@
-"""Product-by-location reports: which locations each product sold in, and how much.
+"""Product-by-location reports over the purchases and shoppers tables.
 
-The reports differ in how a buyer's location is found:
-
-* newest location (``product_location_sets``, ``_summary``, ``_quantities``,
-  ``top_products_per_location``): one location per buyer, from the shopper row with the greatest
-  seq, 'unknown' when there is none;
-* fan-out (``product_location_counts``): every shopper row of the buyer counts;
-* matched only (``product_known_location_counts``): buyers without a shopper row drop out;
-* none (``product_buyer_counts``): distinct buyers, which the shopper table cannot change.
+The report logic lives in :mod:`keyfold.operators.reports`; these functions bind it to the
+tables in a folder. Buyer locations come from the shopper row with the greatest ``seq``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from keyfold.operators.aggregates import count_distinct_by_key
-from keyfold.operators.joins import inner_join, left_join
-from keyfold.operators.ranking import top_n_per_group
-from keyfold.plans.common import NEWEST_LOCATION_SQL, UNKNOWN, located_purchases, purchases, shoppers
-
-
-def _sorted_distinct(located: DataFrame) -> DataFrame:
-    """Per product, the ascending duplicate-free array of its locations.
-
-    Distinct (product, location) pairs are formed first, shuffled on both columns, so a hot
-    product is spread over many tasks before its short location list is assembled.
-    """
-    pairs = located.select("product_id", "location").distinct()
-    return pairs.groupBy("product_id").agg(F.sort_array(F.collect_list("location")).alias("locations"))
+from keyfold.operators import reports
+from keyfold.plans.common import NEWEST_LOCATION_SQL, purchases, shoppers
 
 
 def product_location_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the set of its buyers' newest locations ('unknown' for unmatched buyers)."""
-    return _sorted_distinct(located_purchases(spark, folder))
+    return reports.product_location_sets(purchases(spark, folder), shoppers(spark, folder))
 
 
 PRODUCT_LOCATION_SETS_SQL = f"""
@@ -45,8 +25,7 @@ FROM located GROUP BY product_id
 
 def product_location_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The newest-location set of every product together with its size."""
-    sets = product_location_sets(spark, folder)
-    return sets.select("product_id", "locations", F.size("locations").alias("n_locations"))
+    return reports.product_location_summary(purchases(spark, folder), shoppers(spark, folder))
 
 
 PRODUCT_LOCATION_SUMMARY_SQL = f"""
@@ -59,11 +38,7 @@ FROM located GROUP BY product_id
 
 def product_location_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, distinct buyer locations after a fan-out left join, 'unknown' counted once."""
-    rows = purchases(spark, folder).where(F.col("product_id").isNotNull()).select("product_id", "user_id")
-    joined = left_join(
-        rows, shoppers(spark, folder).select("user_id", "location"), "user_id", {"location": UNKNOWN}
-    )
-    return count_distinct_by_key(joined, "product_id", "location", "n_locations")
+    return reports.product_location_counts(purchases(spark, folder), shoppers(spark, folder))
 
 
 PRODUCT_LOCATION_COUNTS_SQL = """
@@ -75,8 +50,7 @@ WHERE p.product_id IS NOT NULL GROUP BY p.product_id
 
 def product_buyer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the number of distinct buyers."""
-    rows = purchases(spark, folder).where(F.col("product_id").isNotNull())
-    return count_distinct_by_key(rows, "product_id", "user_id", "n_buyers")
+    return reports.product_buyer_counts(purchases(spark, folder))
 
 
 PRODUCT_BUYER_COUNTS_SQL = """
@@ -87,10 +61,7 @@ FROM purchases WHERE product_id IS NOT NULL GROUP BY product_id
 
 def product_known_location_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per product with a known buyer, the number of distinct locations (null is one value)."""
-    rows = purchases(spark, folder).where(F.col("product_id").isNotNull()).select("product_id", "user_id")
-    joined = inner_join(rows, shoppers(spark, folder).select("user_id", "location"), "user_id")
-    pairs = joined.select("product_id", "location").distinct()
-    return pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_locations"))
+    return reports.product_known_location_counts(purchases(spark, folder), shoppers(spark, folder))
 
 
 PRODUCT_KNOWN_LOCATION_COUNTS_SQL = """
@@ -104,12 +75,7 @@ GROUP BY product_id
 
 def product_location_quantities(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, 64-bit units and revenue per product and buyer location (newest location)."""
-    located = located_purchases(spark, folder, "quantity", "price")
-    return located.groupBy("product_id", "location").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.col("quantity").cast("bigint")).alias("units"),
-        F.sum(F.col("quantity") * F.col("price")).alias("revenue"),
-    )
+    return reports.product_location_quantities(purchases(spark, folder), shoppers(spark, folder))
 
 
 PRODUCT_LOCATION_QUANTITIES_SQL = f"""
@@ -123,12 +89,7 @@ FROM located GROUP BY product_id, location
 def top_products_per_location(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """For every buyer location, the ``n`` products with the most units (ties to the smaller
     product id), ranked 1..n."""
-    located = located_purchases(spark, folder, "quantity").where(F.col("quantity").isNotNull())
-    units = located.groupBy("location", "product_id").agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("units")
-    )
-    ranked = top_n_per_group(units, "location", [F.desc("units"), F.asc("product_id")], n)
-    return ranked.select("location", "rank", "product_id", "units")
+    return reports.top_products_per_location(purchases(spark, folder), shoppers(spark, folder), n)
 
 
 TOP_PRODUCTS_PER_LOCATION_SQL = f"""

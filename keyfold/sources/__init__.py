@@ -12,6 +12,9 @@ from keyfold.sources.delimited import (
     header_line,
     parse_delimited,
     quarantined,
+    scan_csv,
+    scan_delimited,
+    scan_tsv,
     stage_parsed,
 )
 from keyfold.sources.tables import read_lines_of, read_table, table_path
@@ -34,7 +37,10 @@ __all__ = [
     "read_lines",
     "read_lines_of",
     "read_table",
+    "scan_csv",
+    "scan_delimited",
     "scan_text",
+    "scan_tsv",
     "shared_root",
     "stage_parsed",
     "table_path",

@@ -204,3 +204,37 @@ def stage_parsed(parsed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         "file", "line_no", "line", "reason", "field"
     )
     return good, bad
+
+
+def scan_delimited(
+    spark,
+    path: str | list[str],
+    sep: str,
+    fields: list[Field],
+    *,
+    on_error: str = "fail",
+    header: str | None = None,
+    min_fields: int | None = None,
+) -> DataFrame:
+    """Read delimited text files (a file, a folder or a glob) into typed columns by position.
+
+    Rows carry ``file`` and ``line_no``. With ``on_error="fail"`` a bad line fails the query;
+    with ``"drop"`` bad lines are left out (use :func:`parse_delimited` on
+    :func:`keyfold.sources.text.scan_text` output to keep them as a quarantine).
+    """
+    from keyfold.sources.text import scan_text
+
+    parsed = parse_delimited(
+        scan_text(spark, path), sep, fields, on_error=on_error, header=header, min_fields=min_fields
+    )
+    return good_rows(parsed, ["file", "line_no", *[f.name for f in fields]])
+
+
+def scan_csv(spark, path: str | list[str], fields: list[Field], on_error: str = "fail") -> DataFrame:
+    """Comma-separated text files to typed columns picked by position; extra fields ignored."""
+    return scan_delimited(spark, path, COMMA, fields, on_error=on_error)
+
+
+def scan_tsv(spark, path: str | list[str], fields: list[Field], on_error: str = "fail") -> DataFrame:
+    """Tab-separated text files to typed columns picked by position; extra fields ignored."""
+    return scan_delimited(spark, path, TAB, fields, on_error=on_error)
