@@ -15,6 +15,7 @@ MODULES = [
     "keyfold.plans.readings",
     "keyfold.plans.lines",
     "keyfold.plans.jobs",
+    "keyfold.plans.quality",
 ]
 
 
