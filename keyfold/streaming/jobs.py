@@ -9,9 +9,9 @@ before are skipped, state is restored, and nothing is counted twice.
 Layout of ``out``: ``table/`` (the output), ``checkpoint/`` (offsets and state) and, where a
 job has one, ``late/`` and ``late_checkpoint/`` for the side output.
 
-The final results never depend on how the input is cut into micro-batches: aggregates live in
-Spark's checkpointed state store and are upserted per key; first arrivals are settled inside
-each batch and against everything written before it.
+The final results never depend on how the input is cut into micro-batches: aggregates and first
+arrivals live in Spark's checkpointed state store (use the RocksDB provider for large state),
+and output rows are upserted per key or appended once.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyfold.operators.aggregates import first_per_key
 from keyfold.operators.ranking import top_n_rows
 from keyfold.plans.common import UNKNOWN
 from keyfold.streaming.tables import (
@@ -28,7 +27,6 @@ from keyfold.streaming.tables import (
     epoch_writer,
     event_time,
     latest_rows,
-    read_epochs,
     table_stream,
     write_epoch,
 )
@@ -231,28 +229,42 @@ def run_series_points(spark: SparkSession, source: str, out: str, max_files_per_
 # Clean purchase table, one row per transaction ------------------------------------------------
 
 
+def first_arrival_updates(purchases: DataFrame) -> DataFrame:
+    """Per transaction, its first arrival so far and the batch times that first and last saw it.
+
+    The state store keeps one row per transaction, so a batch costs a lookup per arriving row
+    instead of a scan of everything written before. ``current_timestamp()`` is the micro-batch
+    time, recorded in the offset log and reused on replay, so the batch marks are stable; two
+    batches never start within the same millisecond.
+    """
+    others = [c for c in purchases.columns if c != "transaction_id"]
+    marked = purchases.withColumn("_batch_time", F.current_timestamp())
+    return marked.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*others), F.col("received_at")).alias("_first"),
+        F.min("_batch_time").alias("_first_seen"),
+        F.max("_batch_time").alias("_last_seen"),
+    )
+
+
 def first_arrival_writer(path: str):
-    """A ``foreachBatch`` function appending each transaction's first arrival exactly once.
+    """A ``foreachBatch`` function appending the transactions first seen in the batch.
 
-    Within a batch the earliest arrival of each transaction wins; transactions already written
-    by an earlier batch are dropped with an anti-join on the id column alone. A replayed batch
-    compares only with earlier batches and rewrites its own folder, so it lands once.
+    Update mode hands over every transaction touched by the batch; those whose first sighting
+    is this batch are new and are written, the rest are resends or repeats and are skipped.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        firsts = first_per_key(batch, "transaction_id", "received_at")
-        written = read_epochs(batch.sparkSession, path)
-        if written is not None:
-            seen = written.where(F.col("epoch") < epoch_id).select("transaction_id")
-            firsts = firsts.join(seen, "transaction_id", "left_anti")
-        write_epoch(firsts, path, epoch_id)
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        write_epoch(new.select("transaction_id", "_first.*"), path, epoch_id)
 
     return write
 
 
 def start_dedup_purchases(purchases: DataFrame, out: str) -> StreamingQuery:
     return (
-        purchases.writeStream.foreachBatch(first_arrival_writer(f"{out}/table"))
+        first_arrival_updates(purchases)
+        .writeStream.outputMode("update")
+        .foreachBatch(first_arrival_writer(f"{out}/table"))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()

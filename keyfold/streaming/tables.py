@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,14 +44,6 @@ def epoch_writer(path: str):
     return write
 
 
-def read_epochs(spark: SparkSession, path: str) -> DataFrame | None:
-    """All rows written so far with their ``epoch``, or None before the first batch."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The upserted table: for every key, the row written by the newest batch."""
     rows = spark.read.parquet(path)

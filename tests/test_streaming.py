@@ -106,6 +106,15 @@ def test_dedup_keeps_first_arrival_once(spark, scratch):
     assert {r["transaction_id"]: r["received_at"] for r in rows} == want
 
 
+@pytest.mark.parametrize("cuts", [[5, 6], [3, 4, 5, 6, 7]])
+def test_dedup_independent_of_batches(spark, scratch, cuts):
+    feed = _stage(spark, f"{scratch}/feed", cuts)
+    got = jobs.run_dedup_purchases(spark, feed, f"{scratch}/job").collect()
+    want = {t: _m(r[6]) for t, r in _first_arrivals().items()}
+    assert len(got) == len(want)
+    assert {r["transaction_id"]: r["received_at"] for r in got} == want
+
+
 def test_hourly_rows_and_late_side_output(spark, scratch):
     feed = _stage(spark, f"{scratch}/feed", [2, 5, 8])
     got = jobs.run_hourly_product_rows(spark, feed, f"{scratch}/job")
