@@ -82,19 +82,31 @@ def cogroup(
 ) -> DataFrame:
     """One row per non-null key on either side, with each side's values as a sorted list.
 
-    Both sides are tagged and stacked, then grouped once, so the plan has a single shuffle.
-    Lists keep repeats, skip nulls and are empty (never null) for a side without rows.
+    Lists keep repeats, skip nulls and are empty (never null) for a side without rows. Both
+    sides are tagged and stacked, and repeats are counted per (key, side, value) before the
+    per-key shuffle, so a key with a huge number of repeated values ships one row per distinct
+    value; the lists are rebuilt from the counts.
     """
     left_name = left_name or left_col
     right_name = right_name or right_col
     stacked = left.select(
         F.col(on), F.lit(True).alias("_is_left"), F.col(left_col).alias("_v")
     ).unionByName(right.select(F.col(on), F.lit(False).alias("_is_left"), F.col(right_col).alias("_v")))
-    return (
+    counted = (
         stacked.where(F.col(on).isNotNull())
-        .groupBy(on)
-        .agg(
-            F.sort_array(F.collect_list(F.when(F.col("_is_left"), F.col("_v")))).alias(left_name),
-            F.sort_array(F.collect_list(F.when(~F.col("_is_left"), F.col("_v")))).alias(right_name),
-        )
+        .groupBy(on, "_is_left", "_v")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+
+    def side(is_left: bool):
+        pairs = F.sort_array(
+            F.collect_list(
+                F.when(
+                    (F.col("_is_left") == F.lit(is_left)) & F.col("_v").isNotNull(),
+                    F.struct(F.col("_v").alias("v"), F.col("_n").alias("n")),
+                )
+            )
+        )
+        return F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
+
+    return counted.groupBy(on).agg(side(True).alias(left_name), side(False).alias(right_name))

@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def newest_per_time(
-    df: DataFrame, key: str, time: str, value: str, tiebreak: str, clustered: bool = False
-) -> DataFrame:
+def newest_per_time(df: DataFrame, key: str, time: str, value: str, tiebreak: str) -> DataFrame:
     """One row per ``(key, time)`` with the ``value`` of the row with the greatest ``tiebreak``.
 
-    Rows with a null time or value are left out first. With ``clustered`` the rows are first
-    hash-partitioned by ``key`` alone; that partitioning also satisfies the per-``(key, time)``
-    aggregate, so a later per-key step needs no second shuffle.
+    Rows with a null time or value are left out first. The aggregate is partial-then-final and
+    shuffles on ``(key, time)``, so repeats are dropped inside each task and a hot key is spread
+    over many tasks.
     """
     kept = df.where(F.col(time).isNotNull() & F.col(value).isNotNull())
-    if clustered:
-        kept = kept.repartition(key)
     return kept.groupBy(key, time).agg(
         F.max_by(F.col(value), F.struct(tiebreak, value)).alias(value)
     )
@@ -36,7 +32,7 @@ def secondary_sort(
     The whole series of a key is one array value; use :func:`secondary_sort_rows` for series
     too long to hold in one row.
     """
-    deduped = newest_per_time(df, key, time, value, tiebreak, clustered=True)
+    deduped = newest_per_time(df, key, time, value, tiebreak)
     return deduped.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct(time, value))).alias(points)
     )
@@ -44,9 +40,13 @@ def secondary_sort(
 
 def secondary_sort_rows(df: DataFrame, key: str, time: str, value: str, tiebreak: str) -> DataFrame:
     """The deduplicated series as rows: every key's rows in one partition, ascending by
-    ``(key, time)`` inside each partition. One shuffle; no group is held in one value."""
-    deduped = newest_per_time(df, key, time, value, tiebreak, clustered=True)
-    return deduped.sortWithinPartitions(key, time)
+    ``(key, time)`` inside each partition; no group is held in one value.
+
+    Deduplication shuffles on ``(key, time)`` after a partial step; only the deduplicated rows
+    are then moved into their key's partition.
+    """
+    deduped = newest_per_time(df, key, time, value, tiebreak)
+    return deduped.repartition(key).sortWithinPartitions(key, time)
 
 
 def latest_per_key(df: DataFrame, key: str, time: str, value: str, tiebreak: str) -> DataFrame:

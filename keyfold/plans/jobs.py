@@ -306,11 +306,7 @@ def run_series_secondary_sort(
         min_fields=3,
     )
     good = _stage(parsed, out).withColumn("_at", _at())
-    points = (
-        good.repartition("name")
-        .groupBy("name", "time")
-        .agg(F.max_by(F.col("value"), F.col("_at")).alias("value"))
-    )
+    points = good.groupBy("name", "time").agg(F.max_by(F.col("value"), F.col("_at")).alias("value"))
     points.write.mode("errorifexists").parquet(f"{out}/points")
     rows = spark.read.parquet(f"{out}/points")
     laid_out = rows.repartition("name").sortWithinPartitions("name", "time")

@@ -48,3 +48,36 @@ def test_top_n_plans_stay_parallel(spark):
 def test_per_location_top_n_limits_before_shuffle(spark):
     plan = _plan(product_reports.top_products_per_location(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def test_skewed_join_is_split_at_run_time(spark):
+    """A buyer holding a third of all rows (made up for the test) is split by adaptive execution."""
+    from pyspark.sql import functions as F
+
+    from keyfold.operators import left_join
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        ids = spark.range(60000)
+        buyer = F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 5000).cast("string")))
+        purchases = ids.select(buyer.alias("user_id"), F.col("id").alias("n"))
+        users = spark.range(5000).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("user_id"), F.lit("north").alias("location"))
+        users = users.unionByName(spark.createDataFrame([("hot", "south")], "user_id string, location string"))
+        joined = left_join(purchases, users, "user_id", {"location": "unknown"})
+        assert len(joined.collect()) == 60000
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan, plan
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
