@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.operators.reports import UNKNOWN, locate_buyers
+from keyfold.operators.reports import locate_buyers
 from keyfold.sources.tables import read_table
 
 PURCHASE_COLUMNS = [

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators.joins import left_join
-from keyfold.plans.common import UNKNOWN, purchases, shoppers
+from keyfold.operators.reports import UNKNOWN
+from keyfold.plans.common import purchases, shoppers
 from keyfold.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketches: 1%, so nearly all estimates fall

@@ -28,7 +28,7 @@ from keyfold.operators.ranking import (
     top_n_with_ties,
     totals,
 )
-from keyfold.plans.common import UNKNOWN
+from keyfold.operators.reports import UNKNOWN
 from keyfold.plans.lines import DECIMAL_TEXT_SQL, INT32_TEXT_SQL, TRANSACTION_SCHEMA, split_sql
 from keyfold.sources.delimited import (
     COMMA,

@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.joins import cogroup, inner_join, left_join
 from keyfold.operators.relational import union_all
-from keyfold.plans.common import (
-    JOINED_COLUMNS,
-    UNKNOWN,
-    purchases,
-    shoppers,
-    with_newest_location,
-)
+from keyfold.operators.reports import UNKNOWN
+from keyfold.plans.common import JOINED_COLUMNS, purchases, shoppers, with_newest_location
 from keyfold.plans.lines import parse_user_lines
 
 

@@ -18,7 +18,7 @@ from keyfold.sources.delimited import (
     stage_parsed,
 )
 from keyfold.sources.tables import read_lines_of, read_table, table_path
-from keyfold.sources.text import read_lines, scan_text, write_lines
+from keyfold.sources.text import read_lines, scan_text, write_formatted, write_lines
 from keyfold.sources.workspace import fresh_folder, shared_root
 
 __all__ = [
@@ -44,5 +44,6 @@ __all__ = [
     "shared_root",
     "stage_parsed",
     "table_path",
+    "write_formatted",
     "write_lines",
 ]

@@ -97,6 +97,16 @@ def write_lines(df: DataFrame, line: Column | str, path: str, order_by: list | N
     out.select(line_col.alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_formatted(
+    df: DataFrame, template: str, cols: list, path: str, order_by: list | None = None
+) -> None:
+    """Write one line per row, filling a ``%s`` template with ``cols`` ('null' for a missing
+    value), for example ``write_formatted(top, "%s--%s", ["total", "key"], out)``."""
+    from keyfold.functions.columns import format_fields
+
+    write_lines(df, format_fields(template, *cols), path, order_by)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read back text written by :func:`write_lines`: one ``line`` per text line."""
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))

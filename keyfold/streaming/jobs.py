@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.operators.ranking import top_n_rows
-from keyfold.plans.common import UNKNOWN
+from keyfold.operators.reports import UNKNOWN
 from keyfold.streaming.tables import (
     appended_rows,
     epoch_writer,

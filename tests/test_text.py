@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from keyfold.sources.text import read_lines, scan_text, write_lines
+from keyfold.sources.text import read_lines, scan_text, write_formatted, write_lines
 
 # File contents made up for the test: a byte-order mark, carriage returns, empty lines,
 # a missing final newline and separators only.
@@ -76,3 +76,9 @@ def test_write_lines_round_trip(spark, scratch):
     write_lines(rows, "line", f"{scratch}/out", order_by=[F.asc("n")])
     back = read_lines(spark, f"{scratch}/out")
     assert sorted(r["line"] for r in back.collect()) == sorted(r["line"] for r in rows.collect())
+
+
+def test_write_formatted(spark, scratch):
+    rows = spark.createDataFrame([(12, "ash"), (None, "gum")], "total bigint, key string")
+    write_formatted(rows, "%s--%s", ["total", "key"], f"{scratch}/fmt", order_by=[F.asc("key")])
+    assert sorted(r["line"] for r in read_lines(spark, f"{scratch}/fmt").collect()) == ["12--ash", "null--gum"]
