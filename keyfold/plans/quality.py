@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyfold.functions.columns import split_fields
 from keyfold.plans.common import purchases, shoppers
 from keyfold.plans.lines import TRANSACTION_SCHEMA, split_sql
 from keyfold.sources.delimited import (
@@ -15,12 +14,11 @@ from keyfold.sources.delimited import (
     TRANSACTIONS_LAYOUT,
     USERS_LAYOUT,
     Field,
+    broken_rule,
     header_line,
-    parse_delimited,
-    quarantined,
     schema_fields,
 )
-from keyfold.sources.tables import read_lines_of
+from keyfold.sources.tables import read_table
 
 # The rules each text source's lines must meet, as used by the whole text jobs.
 SOURCE_RULES = {
@@ -48,18 +46,25 @@ SOURCE_RULES = {
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line that breaks its source's rules, with the source, location, text and the
-    first rule broken: a data-quality report across all text sources."""
-    parts = []
-    for source, rules in SOURCE_RULES.items():
-        parsed = parse_delimited(
-            read_lines_of(spark, folder, source),
-            rules["sep"],
+    first rule broken: a data-quality report across all text sources.
+
+    One scan of the lines table: each line is split by its source's separator and checked
+    against its source's rules in a single expression.
+    """
+    lines = read_table(spark, folder, "raw_lines")
+    source = F.col("source")
+    reason = F.lit(None).cast("string")
+    for name, rules in SOURCE_RULES.items():
+        check = broken_rule(
+            split_fields("line", rules["sep"]),
+            F.col("line"),
             rules["fields"],
             min_fields=rules["min_fields"],
             header=rules.get("header"),
         )
-        parts.append(quarantined(parsed).select(F.lit(source).alias("source"), "file", "line_no", "line", "reason"))
-    return reduce(DataFrame.unionByName, parts)
+        reason = F.when(source == name, check).otherwise(reason)
+    checked = lines.select("source", "file", "line_no", "line", reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def _reason_sql(source: str) -> str:

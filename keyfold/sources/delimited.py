@@ -90,19 +90,9 @@ def parse_delimited(
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
     keep = ["file", "line_no"] if keep is None else keep
-    need = min_fields if min_fields is not None else max(f.index for f in fields) + 1
     split = lines.select(*keep, "line", split_fields("line", sep).alias("_fields"))
     arr = F.col("_fields")
-
-    reason = F.when(F.size(arr) < need, F.lit(f"fewer than {need} fields"))
-    if header is not None:
-        reason = F.when(F.col("line") == header, F.lit("header line")).otherwise(reason)
-    for f in fields:
-        if f.kind == "string":
-            continue
-        wrong = ~_check(F.get(arr, f.index), f.kind)
-        text = "not a 32-bit integer" if f.kind == "int" else "not a finite number"
-        reason = F.when(reason.isNotNull(), reason).when(wrong, F.lit(f"{f.name}: {text}"))
+    reason = broken_rule(arr, F.col("line"), fields, min_fields=min_fields, header=header)
     parsed = split.select(
         *keep,
         "line",
@@ -118,6 +108,34 @@ def parse_delimited(
     return parsed
 
 
+def broken_rule(
+    fields_array: Column,
+    line: Column,
+    fields: list[Field],
+    *,
+    min_fields: int | None = None,
+    header: str | None = None,
+) -> Column:
+    """The first rule a split line breaks, or null for a good line.
+
+    Rules in order: the header line, too few fields, then each numeric field in position order.
+    """
+    need = min_fields if min_fields is not None else max(f.index for f in fields) + 1
+    rules = []
+    if header is not None:
+        rules.append((line == header, "header line"))
+    rules.append((F.size(fields_array) < need, f"fewer than {need} fields"))
+    for f in fields:
+        if f.kind != "string":
+            text = "not a 32-bit integer" if f.kind == "int" else "not a finite number"
+            rules.append((~_check(F.get(fields_array, f.index), f.kind), f"{f.name}: {text}"))
+    # One flat CASE WHEN: the first rule that holds names the reason.
+    reason = F.when(rules[0][0], F.lit(rules[0][1]))
+    for condition, text in rules[1:]:
+        reason = reason.when(condition, F.lit(text))
+    return reason
+
+
 def _failing_field(fields: list[Field]) -> Column:
     """The name of the field named in ``reason``, or null for line-level reasons."""
     out = F.lit(None).cast("string")
