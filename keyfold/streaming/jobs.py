@@ -26,6 +26,7 @@ from keyfold.streaming.tables import (
     appended_rows,
     epoch_writer,
     event_time,
+    hour_start,
     latest_rows,
     table_stream,
     write_epoch,
@@ -84,9 +85,16 @@ def start_product_units(purchases: DataFrame, out: str, resend_horizon: str | No
     return _upsert_query(product_units_updates(purchases, resend_horizon), out)
 
 
-def run_product_units(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_product_units(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    max_files_per_trigger: int = 1,
+    resend_horizon: str | None = None,
+) -> DataFrame:
     """Running units and transactions per product over a purchase feed folder."""
-    _finish(start_product_units(table_stream(spark, source, max_files_per_trigger), out))
+    stream = table_stream(spark, source, max_files_per_trigger)
+    _finish(start_product_units(stream, out, resend_horizon))
     return latest_rows(spark, f"{out}/table", ["product_id"])
 
 
@@ -161,7 +169,7 @@ def hourly_updates(purchases: DataFrame, lateness: str = "1 hour", slack: str =
     hours that no on-time row can reach any more.
     """
     on_time = purchases.where(~is_late(lateness) & F.col("product_id").isNotNull())
-    hours = on_time.withColumn("hour_start", F.date_trunc("hour", "purchased_at").cast("timestamp_ntz"))
+    hours = on_time.withColumn("hour_start", hour_start("purchased_at"))
     hours = hours.withColumn("_hour", event_time("hour_start"))
     delay = f"{_hours(lateness) + _hours(slack)} hours"
     return (

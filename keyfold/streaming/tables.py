@@ -25,9 +25,24 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def event_time(c: Column | str) -> Column:
-    """A wall-clock timestamp without time zone as the session-zone timestamp watermarks need."""
+    """A wall-clock timestamp without time zone as the zoned timestamp watermarks need.
+
+    The wall time is read as UTC, so the result never depends on the session time zone and
+    never jumps at a daylight-saving change.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    seconds = F.date_part(F.lit("SECOND"), col)
+    return F.make_timestamp_ltz(
+        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col), seconds, F.lit("UTC")
+    )
+
+
+def hour_start(c: Column | str) -> Column:
+    """A wall-clock timestamp truncated to its hour, computed without any time zone."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast("timestamp")
+    return F.make_timestamp_ntz(
+        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0)
+    )
 
 
 def write_epoch(batch: DataFrame, path: str, epoch_id: int) -> None:

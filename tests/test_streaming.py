@@ -83,6 +83,12 @@ def test_product_units_independent_of_batches(spark, scratch, cuts):
     assert {r["product_id"]: (r["units"], r["n_transactions"]) for r in got.collect()} == _expected_units()
 
 
+def test_product_units_with_a_resend_horizon(spark, scratch):
+    feed = _stage(spark, f"{scratch}/feed", [3, 6])
+    got = jobs.run_product_units(spark, feed, f"{scratch}/job", resend_horizon="1 day")
+    assert {r["product_id"]: (r["units"], r["n_transactions"]) for r in got.collect()} == _expected_units()
+
+
 def test_product_units_restart_does_not_double_count(spark, scratch):
     ordered = sorted(FEED, key=lambda r: r[6])
     first, rest = ordered[:6], ordered[6:]
@@ -155,3 +161,19 @@ def test_top_item_totals_and_series_points(spark, scratch):
     rdf.where(F.col("seq") >= 3).coalesce(1).write.parquet(f"{scratch}/readings/001")
     points = jobs.run_series_points(spark, f"{scratch}/readings/*", f"{scratch}/series")
     assert sorted(tuple(r) for r in points.collect()) == [("x", 1, 10), ("x", 3, 31), ("y", 2, 5)]
+
+
+def test_wall_clock_helpers_ignore_the_session_zone(spark):
+    from keyfold.streaming.tables import event_time, hour_start
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:30 on this day does not exist in that zone's wall clock.
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30, 15, 250000),)], "t timestamp_ntz")
+        row = df.select(hour_start("t").alias("h"), F.unix_micros(event_time("t")).alias("us")).first()
+        assert row["h"] == dt.datetime(2026, 3, 8, 2, 0)
+        want = int((dt.datetime(2026, 3, 8, 2, 30, 15, 250000) - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+        assert row["us"] == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
