@@ -33,13 +33,18 @@ from keyfold.streaming.tables import (
 )
 
 
-def _upsert_query(updates: DataFrame, out: str) -> StreamingQuery:
+# Process what is available, then stop; pass for example {"processingTime": "1 minute"} to a
+# ``start_*`` function to keep a query running.
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _upsert_query(updates: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Run an update-mode aggregate, writing each batch's changed keys to ``out/table``."""
     return (
         updates.writeStream.outputMode("update")
         .foreachBatch(epoch_writer(f"{out}/table"))
         .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -81,8 +86,10 @@ def product_units_updates(purchases: DataFrame, resend_horizon: str | None = Non
     )
 
 
-def start_product_units(purchases: DataFrame, out: str, resend_horizon: str | None = None) -> StreamingQuery:
-    return _upsert_query(product_units_updates(purchases, resend_horizon), out)
+def start_product_units(
+    purchases: DataFrame, out: str, resend_horizon: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    return _upsert_query(product_units_updates(purchases, resend_horizon), out, trigger)
 
 
 def run_product_units(
@@ -106,8 +113,8 @@ def item_total_updates(counts: DataFrame) -> DataFrame:
     return counts.groupBy("item").agg(F.sum(F.col("amount").cast("bigint")).alias("total"))
 
 
-def start_item_totals(counts: DataFrame, out: str) -> StreamingQuery:
-    return _upsert_query(item_total_updates(counts), out)
+def start_item_totals(counts: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    return _upsert_query(item_total_updates(counts), out, trigger)
 
 
 def top_item_totals_of(spark: SparkSession, out: str, n: int = 5) -> DataFrame:
@@ -140,8 +147,10 @@ def product_location_updates(purchases: DataFrame, shoppers: DataFrame) -> DataF
     )
 
 
-def start_product_location_counts(purchases: DataFrame, shoppers: DataFrame, out: str) -> StreamingQuery:
-    return _upsert_query(product_location_updates(purchases, shoppers), out)
+def start_product_location_counts(
+    purchases: DataFrame, shoppers: DataFrame, out: str, trigger: dict | None = None
+) -> StreamingQuery:
+    return _upsert_query(product_location_updates(purchases, shoppers), out, trigger)
 
 
 def run_product_location_counts(
@@ -186,16 +195,16 @@ def _hours(text: str) -> int:
 
 
 def start_hourly_product_rows(
-    purchases: DataFrame, out: str, lateness: str = "1 hour"
+    purchases: DataFrame, out: str, lateness: str = "1 hour", trigger: dict | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the hourly aggregate and the late side output (an exactly-once file sink)."""
-    rows = _upsert_query(hourly_updates(purchases, lateness), out)
+    rows = _upsert_query(hourly_updates(purchases, lateness), out, trigger)
     late = (
         purchases.where(is_late(lateness))
         .writeStream.format("parquet")
         .option("path", f"{out}/late")
         .option("checkpointLocation", f"{out}/late_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     return rows, late
@@ -224,8 +233,8 @@ def series_point_updates(readings: DataFrame) -> DataFrame:
     )
 
 
-def start_series_points(readings: DataFrame, out: str) -> StreamingQuery:
-    return _upsert_query(series_point_updates(readings), out)
+def start_series_points(readings: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    return _upsert_query(series_point_updates(readings), out, trigger)
 
 
 def run_series_points(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -268,13 +277,13 @@ def first_arrival_writer(path: str):
     return write
 
 
-def start_dedup_purchases(purchases: DataFrame, out: str) -> StreamingQuery:
+def start_dedup_purchases(purchases: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     return (
         first_arrival_updates(purchases)
         .writeStream.outputMode("update")
         .foreachBatch(first_arrival_writer(f"{out}/table"))
         .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
