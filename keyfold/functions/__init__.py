@@ -4,10 +4,12 @@ from keyfold.functions.columns import (
     bracketed,
     collection_size,
     equals_ignore_case,
+    event_time,
     fail_on,
     flatten_rows,
     format_fields,
     format_list,
+    hour_start,
     is_decimal_text,
     is_int32_text,
     join_fields,
@@ -24,10 +26,12 @@ __all__ = [
     "bracketed",
     "collection_size",
     "equals_ignore_case",
+    "event_time",
     "fail_on",
     "flatten_rows",
     "format_fields",
     "format_list",
+    "hour_start",
     "is_decimal_text",
     "is_int32_text",
     "join_fields",

@@ -1,4 +1,5 @@
-"""Column expressions for delimited text: splitting, strict number parsing and formatting.
+"""Column expressions: splitting delimited text, strict number parsing, formatting, and
+wall-clock time helpers that never depend on the session time zone.
 
 Every function returns a ``Column`` built from Spark's own expressions, so the work stays
 inside whole-stage code generation and never enters a Python worker.
@@ -151,3 +152,24 @@ def equals_ignore_case(a: Column | str, b: Column | str) -> Column:
 def bracketed(c: Column | str) -> Column:
     """A string array written as '[a, b]'."""
     return F.concat(F.lit("["), F.array_join(_col(c), ", "), F.lit("]"))
+
+
+def event_time(c: Column | str) -> Column:
+    """A wall-clock timestamp without time zone as the zoned timestamp watermarks need.
+
+    The wall time is read as UTC, so the result never depends on the session time zone and
+    never jumps at a daylight-saving change.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    seconds = F.date_part(F.lit("SECOND"), col)
+    return F.make_timestamp_ltz(
+        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col), seconds, F.lit("UTC")
+    )
+
+
+def hour_start(c: Column | str) -> Column:
+    """A wall-clock timestamp truncated to its hour, computed without any time zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp_ntz(
+        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0)
+    )

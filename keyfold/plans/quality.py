@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import split_fields
+from keyfold.functions.columns import event_time, hour_start, split_fields
 from keyfold.plans.common import purchases, shoppers
 from keyfold.plans.lines import TRANSACTION_SCHEMA, split_sql
 from keyfold.sources.delimited import (
@@ -142,3 +142,27 @@ SELECT user_id, seq, location, previous_location FROM (
   FROM (SELECT DISTINCT user_id, seq, location FROM shoppers))
 WHERE rn = 1 OR location IS DISTINCT FROM previous_location
 """
+
+
+def late_purchases(spark: SparkSession, folder: str, lateness: str = "1 hour") -> DataFrame:
+    """Purchases that arrived more than ``lateness`` after they were made, per product and
+    hour of arrival: rows, 64-bit units and the longest delay in seconds. It sizes the side
+    output of the hourly stream and shows when late deliveries come in."""
+    rows = purchases(spark, folder).where(F.col("product_id").isNotNull())
+    late = rows.where(F.col("received_at") > F.col("purchased_at") + F.expr(f"INTERVAL {lateness}"))
+    delay = F.unix_micros(event_time("received_at")) - F.unix_micros(event_time("purchased_at"))
+    return late.groupBy("product_id", hour_start("received_at").alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.max(F.floor(delay / 1_000_000)).alias("max_delay_seconds"),
+    )
+
+
+LATE_PURCHASES_SQL = """
+SELECT product_id, date_trunc('hour', received_at) AS arrival_hour, count(*) AS n_rows,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       max(CAST(floor(epoch_us(received_at - purchased_at) / 1000000) AS BIGINT)) AS max_delay_seconds
+FROM purchases
+WHERE product_id IS NOT NULL AND received_at > purchased_at + INTERVAL 1 HOUR
+GROUP BY 1, 2
+"""

@@ -8,9 +8,11 @@ through :func:`latest_rows`, which keeps, for every key, the row of the newest b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions.columns import event_time, hour_start
+
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder (or glob) of Parquet files as a stream, files taken oldest first.
@@ -24,27 +26,6 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def event_time(c: Column | str) -> Column:
-    """A wall-clock timestamp without time zone as the zoned timestamp watermarks need.
-
-    The wall time is read as UTC, so the result never depends on the session time zone and
-    never jumps at a daylight-saving change.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    seconds = F.date_part(F.lit("SECOND"), col)
-    return F.make_timestamp_ltz(
-        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col), seconds, F.lit("UTC")
-    )
-
-
-def hour_start(c: Column | str) -> Column:
-    """A wall-clock timestamp truncated to its hour, computed without any time zone."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.make_timestamp_ntz(
-        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0)
-    )
-
-
 def write_epoch(batch: DataFrame, path: str, epoch_id: int) -> None:
     """Write one micro-batch's rows to its own folder of the output table."""
     batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
@@ -67,6 +48,17 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
 
 
+__all__ = [
+    "appended_rows",
+    "epoch_writer",
+    "event_time",
+    "hour_start",
+    "latest_rows",
+    "table_stream",
+    "write_epoch",
+]
+
+
 def appended_rows(spark: SparkSession, path: str) -> DataFrame:
     """The append-only table: every row written by any batch."""
     return spark.read.parquet(path).drop("epoch")
