@@ -59,37 +59,62 @@ def _finish(*queries: StreamingQuery) -> None:
 # Running units per product -------------------------------------------------------------------
 
 
-def product_units_updates(purchases: DataFrame, resend_horizon: str | None = None) -> DataFrame:
-    """Per product, units and transactions over first arrivals of each transaction.
+def product_units_updates(purchases: DataFrame) -> DataFrame:
+    """Per transaction, the product and quantity of its first arrival so far, with the batch
+    times that first and last saw it (see :func:`first_arrival_updates`).
 
-    Deduplication keeps every transaction id in the state store, so a resend arriving at any
-    later time adds nothing. With ``resend_horizon`` (for example ``"3 days"``) ids are kept
-    only that long after their arrival, which bounds the state when resends are known to come
-    within that horizon.
+    Every transaction id stays in the state store, so a resend arriving at any later time adds
+    nothing, whatever values it carries.
     """
     rows = purchases.select("transaction_id", "product_id", "quantity", "received_at")
-    if resend_horizon:
-        rows = (
-            rows.withColumn("_arrived", event_time("received_at"))
-            .withWatermark("_arrived", resend_horizon)
-            .dropDuplicatesWithinWatermark(["transaction_id"])
-        )
-    else:
-        rows = rows.dropDuplicates(["transaction_id"])
-    return (
-        rows.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(
-            F.sum(F.col("quantity").cast("bigint")).alias("units"),
-            F.count(F.lit(1)).alias("n_transactions"),
+    return first_arrival_updates(rows)
+
+
+def product_units_writer(path: str):
+    """A ``foreachBatch`` function upserting running units and transactions per product.
+
+    Transactions first seen in the batch are summed per product and added to the product's
+    totals from earlier batches; a replayed batch reads only earlier batches and rewrites its
+    own folder, so it counts once.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        firsts = batch.where(F.col("_first_seen") == F.col("_last_seen")).select("_first.*")
+        added = (
+            firsts.where(F.col("product_id").isNotNull())
+            .groupBy("product_id")
+            .agg(
+                F.sum(F.col("quantity").cast("bigint")).alias("units"),
+                F.count(F.lit(1)).alias("n_transactions"),
+            )
         )
-    )
+        before = latest_rows(batch.sparkSession, path, ["product_id"], before=epoch_id)
+        if before is not None:
+            old = before.select(
+                "product_id", F.col("units").alias("_units"), F.col("n_transactions").alias("_n")
+            )
+            units = F.when(
+                F.col("units").isNull() & F.col("_units").isNull(), F.lit(None).cast("bigint")
+            ).otherwise(F.coalesce(F.col("units"), F.lit(0)) + F.coalesce(F.col("_units"), F.lit(0)))
+            added = added.join(old, "product_id", "left").select(
+                "product_id",
+                units.alias("units"),
+                (F.col("n_transactions") + F.coalesce(F.col("_n"), F.lit(0))).alias("n_transactions"),
+            )
+        write_epoch(added, path, epoch_id)
 
+    return write
 
-def start_product_units(
-    purchases: DataFrame, out: str, resend_horizon: str | None = None, trigger: dict | None = None
-) -> StreamingQuery:
-    return _upsert_query(product_units_updates(purchases, resend_horizon), out, trigger)
+
+def start_product_units(purchases: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    return (
+        product_units_updates(purchases)
+        .writeStream.outputMode("update")
+        .foreachBatch(product_units_writer(f"{out}/table"))
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
 
 
 def run_product_units(
@@ -97,11 +122,10 @@ def run_product_units(
     source: str,
     out: str,
     max_files_per_trigger: int = 1,
-    resend_horizon: str | None = None,
 ) -> DataFrame:
     """Running units and transactions per product over a purchase feed folder."""
     stream = table_stream(spark, source, max_files_per_trigger)
-    _finish(start_product_units(stream, out, resend_horizon))
+    _finish(start_product_units(stream, out))
     return latest_rows(spark, f"{out}/table", ["product_id"])
 
 
@@ -250,9 +274,10 @@ def first_arrival_updates(purchases: DataFrame) -> DataFrame:
     """Per transaction, its first arrival so far and the batch times that first and last saw it.
 
     The state store keeps one row per transaction, so a batch costs a lookup per arriving row
-    instead of a scan of everything written before. ``current_timestamp()`` is the micro-batch
-    time, recorded in the offset log and reused on replay, so the batch marks are stable; two
-    batches never start within the same millisecond.
+    instead of a scan of everything written before. The earliest ``received_at`` wins inside a
+    batch as well, so the result never depends on how rows are cut into batches.
+    ``current_timestamp()`` is the micro-batch time, recorded in the offset log and reused on
+    replay, so the batch marks are stable; two batches never start within the same millisecond.
     """
     others = [c for c in purchases.columns if c != "transaction_id"]
     marked = purchases.withColumn("_batch_time", F.current_timestamp())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from keyfold.functions.columns import event_time, hour_start
 
@@ -40,9 +41,15 @@ def epoch_writer(path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The upserted table: for every key, the row written by the newest batch."""
-    rows = spark.read.parquet(path)
+def latest_rows(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The upserted table: for every key, the row written by the newest batch (only batches
+    before ``before`` when given; an empty result when none has been written yet)."""
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    if before is not None:
+        rows = rows.where(F.col("epoch") < before)
     values = [c for c in rows.columns if c not in keys and c != "epoch"]
     newest = F.max_by(F.struct(*values), F.col("epoch")).alias("_row")
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])

@@ -28,7 +28,7 @@ FEED = [
     ("tx2", "p1", "u2", 3, 1.5, 5, 6),  # exact repeat
     ("tx3", "p2", "u1", 1, 2.0, 10, 11),
     ("tx4", "p2", None, 4, 2.0, 20, 150),  # late: arrives over an hour after purchase
-    ("tx3", "p2", "u1", 1, 2.0, 10, 200),  # resend of tx3
+    ("tx3", "p2", "u1", 9, 2.0, 10, 200),  # resend of tx3 with a different quantity
     ("tx5", None, "u3", 1, 2.0, 70, 201),
     ("tx6", "p1", "u3", None, 1.5, 75, 202),
     ("tx7", "p3", "u4", 5, 9.0, 130, 203),
@@ -83,12 +83,6 @@ def test_product_units_independent_of_batches(spark, scratch, cuts):
     assert {r["product_id"]: (r["units"], r["n_transactions"]) for r in got.collect()} == _expected_units()
 
 
-def test_product_units_with_a_resend_horizon(spark, scratch):
-    feed = _stage(spark, f"{scratch}/feed", [3, 6])
-    got = jobs.run_product_units(spark, feed, f"{scratch}/job", resend_horizon="1 day")
-    assert {r["product_id"]: (r["units"], r["n_transactions"]) for r in got.collect()} == _expected_units()
-
-
 def test_product_units_restart_does_not_double_count(spark, scratch):
     ordered = sorted(FEED, key=lambda r: r[6])
     first, rest = ordered[:6], ordered[6:]
