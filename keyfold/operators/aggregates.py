@@ -54,14 +54,19 @@ def list_by_key(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
 
 
 def first_per_key(
-    df: DataFrame, key: str | list[str], order_by: Column | str, descending: bool = False
+    df: DataFrame,
+    key: str | list[str],
+    order_by: Column | str | list[Column | str],
+    descending: bool = False,
 ) -> DataFrame:
-    """For each key, the row that comes first in ``order_by`` (ascending by default).
+    """For each key, the row that comes first in ``order_by`` (ascending by default; a list
+    orders by each column in turn, so later columns settle ties).
 
     Planned as a group limit of 1: every task keeps only its best row per key before the
     shuffle, so repeats and resends never cross the network.
     """
-    order = F.col(order_by) if isinstance(order_by, str) else order_by
+    orders = order_by if isinstance(order_by, list) else [order_by]
+    cols = [F.col(o) if isinstance(o, str) else o for o in orders]
     keys = [key] if isinstance(key, str) else key
-    ranked = Window.partitionBy(*keys).orderBy(order.desc() if descending else order.asc())
+    ranked = Window.partitionBy(*keys).orderBy(*[c.desc() if descending else c.asc() for c in cols])
     return df.withColumn("_rn", F.row_number().over(ranked)).where(F.col("_rn") == 1).drop("_rn")

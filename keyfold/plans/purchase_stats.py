@@ -212,9 +212,11 @@ FROM shoppers GROUP BY user_id HAVING count(DISTINCT location) >= 2
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """One row per transaction: its first arrival (smallest received_at).
 
-    Rows sharing a transaction and arrival time are copies, so the choice is exact.
+    Rows sharing a transaction and arrival time are copies; the other columns still settle
+    such a tie, so the choice never depends on the order rows arrive in.
     """
-    return first_per_key(rows, "transaction_id", "received_at")
+    others = [c for c in rows.columns if c not in ("transaction_id", "received_at")]
+    return first_per_key(rows, "transaction_id", ["received_at", *others])
 
 
 def write_deduplicated(rows: DataFrame, path: str) -> DataFrame:

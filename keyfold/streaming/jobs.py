@@ -282,7 +282,7 @@ def first_arrival_updates(purchases: DataFrame) -> DataFrame:
     others = [c for c in purchases.columns if c != "transaction_id"]
     marked = purchases.withColumn("_batch_time", F.current_timestamp())
     return marked.groupBy("transaction_id").agg(
-        F.min_by(F.struct(*others), F.col("received_at")).alias("_first"),
+        F.min_by(F.struct(*others), F.struct("received_at", *others)).alias("_first"),
         F.min("_batch_time").alias("_first_seen"),
         F.max("_batch_time").alias("_last_seen"),
     )
