@@ -85,3 +85,12 @@ def test_series_job_on_files(spark, scratch):
     assert sorted(written) == sorted(["x,1,10", "x,3,31", "x,10,7", "y,1,8", "y,2,5"])
     x_lines = [line for line in written if line.startswith("x,")]
     assert x_lines == ["x,1,10", "x,3,31", "x,10,7"]
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from keyfold.cli import main
+
+    _write(scratch, SCORE_FILES)
+    out = f"{scratch}/cli"
+    main(["top-scores-distinct", "--input", f"{scratch}/scores", "--output", out])
+    assert _lines_in_order(f"{out}/lines")[-1] == "12---holly"
