@@ -34,6 +34,9 @@ def scan_text(
     line. ``line_no`` is 1-based within each file. ``file`` is the file's URI, or its path below
     ``relative_to`` when given. ``max_partitions`` caps the partition count without a shuffle;
     it never changes the rows.
+
+    The text is read twice: once to count the lines and bytes of every split, once to number
+    the lines. Jobs that need the lines more than once stage them as Parquet after one parse.
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     located = raw.select(
