@@ -68,7 +68,7 @@ def _finish(result: DataFrame, out: str, order: list[Column], line: str = "line"
     """Write the result table and its text lines; return the table read back, in order."""
     spark = result.sparkSession
     result.write.mode("errorifexists").parquet(f"{out}/result")
-    back = spark.read.parquet(f"{out}/result")
+    back = spark.read.schema(result.schema).parquet(f"{out}/result")
     write_lines(back, line, f"{out}/lines", order_by=order)
     return back.orderBy(*order)
 
@@ -308,7 +308,7 @@ def run_series_secondary_sort(
     good = _stage(parsed, out).withColumn("_at", _at())
     points = good.groupBy("name", "time").agg(F.max_by(F.col("value"), F.col("_at")).alias("value"))
     points.write.mode("errorifexists").parquet(f"{out}/points")
-    rows = spark.read.parquet(f"{out}/points")
+    rows = spark.read.schema(points.schema).parquet(f"{out}/points")
     laid_out = rows.repartition("name").sortWithinPartitions("name", "time")
     laid_out.select(
         F.concat_ws(",", "name", F.col("time").cast("string"), F.col("value").cast("string")).alias("value")
@@ -317,7 +317,7 @@ def run_series_secondary_sort(
         F.sort_array(F.collect_list(F.struct("time", "value"))).alias("points")
     )
     grouped.write.mode("errorifexists").parquet(f"{out}/result")
-    return spark.read.parquet(f"{out}/result")
+    return spark.read.schema(grouped.schema).parquet(f"{out}/result")
 
 
 # Ready-made runs over a lines table: each reads the sources it needs and writes to a fresh

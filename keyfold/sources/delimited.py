@@ -216,7 +216,8 @@ def stage_parsed(parsed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     staged = parsed.withColumn("part", part)
     staged.write.mode("errorifexists").partitionBy("part").parquet(folder)
     spark = parsed.sparkSession
-    back = spark.read.parquet(folder)
+    # The known schema lets an input without any lines read back as an empty table.
+    back = spark.read.schema(staged.schema).parquet(folder)
     good = back.where(F.col("part") == "good").drop("part")
     bad = back.where(F.col("part") == "quarantine").select(
         "file", "line_no", "line", "reason", "field"

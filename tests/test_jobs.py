@@ -94,3 +94,10 @@ def test_command_line_runs_a_job(spark, scratch):
     out = f"{scratch}/cli"
     main(["top-scores-distinct", "--input", f"{scratch}/scores", "--output", out])
     assert _lines_in_order(f"{out}/lines")[-1] == "12---holly"
+
+
+def test_jobs_accept_input_without_good_lines(spark, scratch):
+    _write(scratch, {"scores/empty.csv": "id,name,score\n"})
+    got = jobs.run_top_scores_distinct(spark, f"{scratch}/scores", f"{scratch}/out")
+    assert got.count() == 0
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 1
