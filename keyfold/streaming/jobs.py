@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keyfold.operators.ranking import top_n_rows
 from keyfold.operators.reports import UNKNOWN
@@ -28,6 +29,8 @@ from keyfold.streaming.tables import (
     event_time,
     hour_start,
     latest_rows,
+    latest_snapshot,
+    snapshot_before,
     table_stream,
     write_epoch,
 )
@@ -70,12 +73,23 @@ def product_units_updates(purchases: DataFrame) -> DataFrame:
     return first_arrival_updates(rows)
 
 
+# Columns of the running product units table.
+PRODUCT_UNITS_SCHEMA = StructType(
+    [
+        StructField("product_id", StringType()),
+        StructField("units", LongType()),
+        StructField("n_transactions", LongType()),
+    ]
+)
+
+
 def product_units_writer(path: str):
-    """A ``foreachBatch`` function upserting running units and transactions per product.
+    """A ``foreachBatch`` function keeping running units and transactions per product.
 
-    Transactions first seen in the batch are summed per product and added to the product's
-    totals from earlier batches; a replayed batch reads only earlier batches and rewrites its
-    own folder, so it counts once.
+    Every batch writes a whole snapshot: the previous batch's totals plus the transactions first
+    seen in this batch. A batch reads only the snapshot before it, so its cost follows the number
+    of products, not the length of the stream; a replayed batch reads the same snapshot and
+    rewrites its own folder, so it counts once.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -88,7 +102,7 @@ def product_units_writer(path: str):
                 F.count(F.lit(1)).alias("n_transactions"),
             )
         )
-        before = latest_rows(batch.sparkSession, path, ["product_id"], before=epoch_id)
+        before = snapshot_before(batch.sparkSession, path, epoch_id, PRODUCT_UNITS_SCHEMA)
         if before is not None:
             old = before.select(
                 "product_id", F.col("units").alias("_units"), F.col("n_transactions").alias("_n")
@@ -96,10 +110,12 @@ def product_units_writer(path: str):
             units = F.when(
                 F.col("units").isNull() & F.col("_units").isNull(), F.lit(None).cast("bigint")
             ).otherwise(F.coalesce(F.col("units"), F.lit(0)) + F.coalesce(F.col("_units"), F.lit(0)))
-            added = added.join(old, "product_id", "left").select(
+            added = added.join(old, "product_id", "full").select(
                 "product_id",
                 units.alias("units"),
-                (F.col("n_transactions") + F.coalesce(F.col("_n"), F.lit(0))).alias("n_transactions"),
+                (F.coalesce(F.col("n_transactions"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias(
+                    "n_transactions"
+                ),
             )
         write_epoch(added, path, epoch_id)
 
@@ -126,7 +142,7 @@ def run_product_units(
     """Running units and transactions per product over a purchase feed folder."""
     stream = table_stream(spark, source, max_files_per_trigger)
     _finish(start_product_units(stream, out))
-    return latest_rows(spark, f"{out}/table", ["product_id"])
+    return latest_snapshot(spark, f"{out}/table", PRODUCT_UNITS_SCHEMA)
 
 
 # Top item totals ------------------------------------------------------------------------------

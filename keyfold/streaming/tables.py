@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from keyfold.functions.columns import event_time, hour_start
@@ -61,11 +62,35 @@ __all__ = [
     "event_time",
     "hour_start",
     "latest_rows",
+    "latest_snapshot",
+    "snapshot_before",
     "table_stream",
     "write_epoch",
 ]
 
 
+def snapshot_before(
+    spark: SparkSession, path: str, epoch_id: int, schema: StructType
+) -> DataFrame | None:
+    """The snapshot written by the batch just before ``epoch_id``, or None for the first batch.
+
+    Batch ids are consecutive and a batch is committed only after its snapshot is written, so
+    batch ``epoch_id - 1`` always has one; the known schema also reads an empty one.
+    """
+    if epoch_id == 0:
+        return None
+    return spark.read.schema(schema).parquet(f"{path}/epoch={epoch_id - 1}")
+
+
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest snapshot of a table written whole by every batch."""
+    with_epoch = StructType([*schema.fields, StructField("epoch", LongType())])
+    rows = spark.read.schema(with_epoch).parquet(path)
+    newest = rows.agg(F.max("epoch").alias("_newest"))
+    # One row, so the join is a broadcast of a single value.
+    return rows.join(F.broadcast(newest), F.col("epoch") == F.col("_newest")).drop("epoch", "_newest")
+
+
 def appended_rows(spark: SparkSession, path: str) -> DataFrame:
     """The append-only table: every row written by any batch."""
     return spark.read.parquet(path).drop("epoch")

@@ -83,6 +83,15 @@ def test_product_units_independent_of_batches(spark, scratch, cuts):
     assert {r["product_id"]: (r["units"], r["n_transactions"]) for r in got.collect()} == _expected_units()
 
 
+def test_product_units_after_a_batch_without_products(spark, scratch):
+    no_product = [r for r in FEED if r[1] is None]
+    rest = [r for r in FEED if r[1] is not None]
+    spark.createDataFrame(_rows(no_product), SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/000")
+    spark.createDataFrame(_rows(rest), SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/001")
+    got = jobs.run_product_units(spark, f"{scratch}/feed/*", f"{scratch}/job")
+    assert {r["product_id"]: (r["units"], r["n_transactions"]) for r in got.collect()} == _expected_units()
+
+
 def test_product_units_restart_does_not_double_count(spark, scratch):
     ordered = sorted(FEED, key=lambda r: r[6])
     first, rest = ordered[:6], ordered[6:]
