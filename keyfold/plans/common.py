@@ -34,7 +34,7 @@ def with_newest_location(purchase_rows: DataFrame, shopper_rows: DataFrame, keep
     return locate_buyers(purchase_rows, shopper_rows, "seq", keep)
 
 
-# DuckDB text shared by several reference queries: each user's newest location.
+# A DuckDB fragment shared by several of the statements beside the queries: each user's newest location.
 NEWEST_LOCATION_SQL = """
 newest AS (
   SELECT user_id, arg_max_null(location, seq) AS location FROM shoppers GROUP BY user_id
