@@ -20,7 +20,7 @@ from keyfold.operators.relational import (
     filter_equal_ignore_case,
 )
 from keyfold.plans.common import PURCHASE_COLUMNS, purchases, shoppers
-from keyfold.sources.workspace import fresh_folder
+from keyfold.sources.workspace import cut_lineage, fresh_folder, reads_from
 
 
 def user_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,8 +221,15 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
 def write_deduplicated(rows: DataFrame, path: str) -> DataFrame:
     """Write the first arrival of every transaction as a Parquet table at ``path`` and read it
-    back. Rerunning replaces the table; running on the output again gives the same rows."""
-    first_arrivals(rows).write.mode("overwrite").parquet(path)
+    back. Rerunning replaces the table; running on the output again gives the same rows.
+
+    When ``rows`` read from ``path`` itself, the result is first checkpointed to the shared
+    folder, so replacing the table never deletes what is still being read.
+    """
+    firsts = first_arrivals(rows)
+    if reads_from(rows, path):
+        firsts = cut_lineage(firsts)
+    firsts.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 

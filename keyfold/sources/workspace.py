@@ -25,3 +25,24 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/keyfold/{label}-{uuid.uuid4().hex}"
+
+
+def _bare(path: str) -> str:
+    """A path without its scheme and leading slashes, for comparing locations."""
+    if ":" in path.split("/", 1)[0]:
+        path = path.split(":", 1)[1]
+    return path.lstrip("/").rstrip("/")
+
+
+def reads_from(df, folder: str) -> bool:
+    """True when ``df`` reads any file below ``folder``."""
+    root = _bare(folder) + "/"
+    return any(_bare(f).startswith(root) for f in df.inputFiles())
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it without its lineage."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -24,6 +24,8 @@ def test_clean_table_is_stable_under_reruns(spark, scratch):
     seen = write_deduplicated(source.unionByName(first), f"{scratch}/three")
     assert _rows(first) == _rows(seen)
     assert first.count() == first.select("transaction_id").distinct().count()
+    in_place = write_deduplicated(spark.read.parquet(f"{scratch}/one"), f"{scratch}/one")
+    assert _rows(in_place) == _rows(seen)
 
 
 def test_strict_modes_fail_on_bad_lines(spark):
