@@ -81,3 +81,8 @@ def test_skewed_join_is_split_at_run_time(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_total_sort_can_split_a_tied_score(spark):
+    plan = _plan(rankings.scores_sorted_desc(spark, data_dir("sf0.01")))
+    assert "rangepartitioning(score#" in plan and "id#" in plan.split("rangepartitioning(")[1].split(")")[0]
