@@ -29,10 +29,13 @@ def offsets(mask: str) -> list[int]:
 def seeds(hashes: str) -> Column:
     """``array<struct<mask, at, seed>>`` over a column of word hashes; none for under SPAN words."""
     starts = F.sequence(F.lit(0), F.size(hashes) - SPAN)
-    per_mask = [
-        F.transform(starts, lambda i, m=m, mask=mask: F.xxhash64(F.lit(m), *[F.get(hashes, i + o) for o in offsets(mask)]))
-        for m, mask in enumerate(MASKS)
-    ]
+
+    def masked(number: int, mask: str) -> Column:
+        return F.transform(
+            starts, lambda i: F.xxhash64(F.lit(number), *[F.get(hashes, i + o) for o in offsets(mask)])
+        )
+
+    per_mask = [masked(number, mask) for number, mask in enumerate(MASKS)]
     return F.when(F.size(hashes) >= SPAN, F.concat(*per_mask)).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -41,7 +44,9 @@ def seeded(texts: DataFrame, *columns: str) -> DataFrame:
     hashed = texts.withColumn("hashes", F.transform(words(F.lower("text")), lambda w: F.xxhash64(w)))
     windows = hashed.select(*columns, F.size("hashes").alias("n_words"), seeds("hashes").alias("seeds"))
     per_mask = F.col("n_words") - SPAN + 1
-    return windows.select(*columns, "n_words", F.posexplode("seeds").alias("nth", "seed")).select(
+    # The outer form keeps Spark from evaluating the seeds a second time in a filter of its own; the
+    # null seed it gives texts without any matches nothing.
+    return windows.select(*columns, "n_words", F.posexplode_outer("seeds").alias("nth", "seed")).select(
         *columns, "n_words", "seed", F.floor(F.col("nth") / per_mask).alias("mask"), (F.col("nth") % per_mask).alias("at")
     )
 

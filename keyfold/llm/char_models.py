@@ -87,7 +87,8 @@ def estimate(counts: pd.DataFrame, order: int) -> pd.DataFrame:
 def gram_counts(texts: DataFrame, order: int) -> DataFrame:
     """``variant, gram, n``: n-grams of ``order`` characters, and shorter ones that start a word."""
     framed = (
-        texts.select("variant", F.explode(words(F.lower("text"))).alias("word"))
+        texts.select("variant", F.explode_outer(words(F.lower("text"))).alias("word"))
+        .where(F.col("word").isNotNull())
         .groupBy("variant", "word")
         .agg(F.count("*").alias("n"))
         .select("variant", "n", F.concat(F.lit(START), "word", F.lit(END)).alias("word"))

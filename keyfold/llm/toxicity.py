@@ -127,7 +127,7 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     stems = F.array_distinct(F.flatten(F.transform(F.array_distinct(words(F.lower("text"))), stems_of)))
     counted = (
         texts.repartition(16)
-        .select("toxic", F.explode(stems).alias("stem"))
+        .select("toxic", F.explode_outer(stems).alias("stem"))
         .groupBy("stem")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     )
@@ -180,6 +180,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return weigh(docs, model.stems).withColumn("score", 1 / (1 + F.exp(-z))).drop("weight")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score below 0.5, unchanged; all other columns pass through the model."""
+    model = fit_toxicity(docs, labels)
+    scored = score_toxicity(docs.select(F.struct("*").alias("record"), "text"), model)
+    return scored.where("score < 0.5").select("record.*")
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every text of ``documents``, learned from four fifths of the labelled ones.
 
