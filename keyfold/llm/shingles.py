@@ -13,7 +13,7 @@ from pyspark import TaskContext
 #: Words of a shingle.
 SHINGLE_WORDS = 5
 #: A block closes at this many words or documents, which bounds a task's memory.
-BLOCK_WORDS, BLOCK_DOCS = 3_000_000, 30_000
+BLOCK_WORDS, BLOCK_DOCS = 1_500_000, 30_000
 
 
 def word_hashes(text: str | None) -> np.ndarray:
