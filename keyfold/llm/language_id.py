@@ -37,7 +37,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     sample = sample.select(F.col("lang").alias("variant"), "text").persist()
     characters = CharModel.fit(sample, ORDER)
     if not characters.variants:
-        raise ValueError("no labelled text to learn a language from")
+        sample.unpersist()
+        return LanguageModel(characters, 0.0)
     right = predicted(score_texts(sample, characters), characters).where(F.col("lang_pred") == F.col("variant"))
     threshold = right.agg(F.percentile_approx("score", REJECTED_SHARE, 1000)).first()[0]
     sample.unpersist()
@@ -56,9 +57,11 @@ def predicted(scored: DataFrame, model: CharModel) -> DataFrame:
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``): ``lang_pred, score, rejected``.
 
-    Null texts and texts without a letter are ``und`` with score 0. Ties go to the first language in
-    alphabetical order.
+    Null texts and texts without a letter are ``und`` with score 0, as is every text when the model
+    has learned no language. Ties go to the first language in alphabetical order.
     """
+    if not model.characters.variants:
+        return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     marked = docs.select(
         "doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
     )

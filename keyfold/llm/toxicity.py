@@ -138,6 +138,8 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
 
 def fit_curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a logistic curve, by Newton's method with a little shrinkage."""
+    if not toxic.any():
+        return -10.0, 0.0  # nothing is known to be toxic
     beta = np.zeros(2)
     inputs = np.column_stack([np.ones(len(x)), x])
     for _ in range(25):
