@@ -1,6 +1,6 @@
 """Approximate figures for keys too large to count exactly, with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches, which merge across tasks in a partial aggregate, so
+Distinct counts use HyperLogLog sketches, which merge across tasks in a partial aggregate, so
 a hot product costs one small sketch per task instead of a set of every buyer. Quantiles use
 Spark's mergeable quantile summaries.
 """
@@ -15,9 +15,9 @@ from keyfold.operators.reports import UNKNOWN
 from keyfold.plans.common import purchases, shoppers
 from keyfold.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketches: 1%, so nearly all estimates fall
-# within 4% and the largest error stays far below 10%.
-DISTINCT_RSD = 0.01
+# Sketches of 2^13 buckets have a standard error of about 1.2%, so the largest error stays far below
+# 10%. They start as short lists, so products with few buyers cost little.
+DISTINCT_BITS = 13
 
 # Rank accuracy of the quantile summaries: ranks within n / QUANTILE_ACCURACY of the target.
 QUANTILE_ACCURACY = 10000
@@ -30,7 +30,7 @@ def approx_distinct_buyers_by_product(spark: SparkSession, folder: str) -> DataF
     """Per product, the estimated number of distinct buyers (0 when no buyer is known)."""
     rows = purchases(spark, folder).where(F.col("product_id").isNotNull())
     return rows.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("n_buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", DISTINCT_BITS)).alias("n_buyers")
     )
 
 
@@ -40,7 +40,7 @@ def approx_distinct_locations_by_product(spark: SparkSession, folder: str) -> Da
     joined = left_join(
         rows, shoppers(spark, folder).select("user_id", "location"), "user_id", {"location": UNKNOWN}
     )
-    estimate = F.approx_count_distinct("location", DISTINCT_RSD)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("location", DISTINCT_BITS))
     return joined.groupBy("product_id").agg(F.greatest(estimate, F.lit(1)).alias("n_locations"))
 
 

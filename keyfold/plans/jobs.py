@@ -309,7 +309,7 @@ def run_series_secondary_sort(
     points = good.groupBy("name", "time").agg(F.max_by(F.col("value"), F.col("_at")).alias("value"))
     points.write.mode("errorifexists").parquet(f"{out}/points")
     rows = spark.read.schema(points.schema).parquet(f"{out}/points")
-    laid_out = rows.repartition("name").sortWithinPartitions("name", "time")
+    laid_out = rows.repartitionByRange("name", "time").sortWithinPartitions("name", "time")
     laid_out.select(
         F.concat_ws(",", "name", F.col("time").cast("string"), F.col("value").cast("string")).alias("value")
     ).write.mode("errorifexists").text(f"{out}/lines")

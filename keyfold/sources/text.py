@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 # ``scan_text`` puts it back so that lines are returned exactly as stored.
 BYTE_ORDER_MARK = "\ufeff"
 
+# Files whose size says nothing about the bytes of their text.
+COMPRESSED = r"(?i)\.(gz|bz2|zst|lz4|snappy|deflate|xz)$"
+
 
 def _relative(path: Column, root: str) -> Column:
     """The part of a file URI after ``root`` (given with or without a scheme)."""
     bare = root.split(":", 1)[1] if "://" in root or root.startswith("file:") else root
     bare = bare.lstrip("/").rstrip("/")
-    return F.regexp_replace(path, "^.*?\\Q" + bare + "\\E/", "")
+    # URIs escape spaces and other characters; a plus sign stands for itself in them.
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, "^.*?\\Q" + bare + "\\E/", "")
 
 
 def scan_text(
@@ -33,7 +38,7 @@ def scan_text(
     Lines are split at '\\n' only, so carriage returns, spaces and byte-order marks stay in the
     line. ``line_no`` is 1-based within each file. ``file`` is the file's URI, or its path below
     ``relative_to`` when given. ``max_partitions`` caps the partition count without a shuffle;
-    it never changes the rows.
+    it never changes the rows. In compressed files a byte-order mark is left out of the first line.
 
     The text is read twice: once to count the lines and bytes of every split, once to number
     the lines. Jobs that need the lines more than once stage them as Parquet after one parse.
@@ -63,10 +68,8 @@ def scan_text(
         # Bytes not accounted for by lines and their '\n' separators: 3 (or 2 when the last
         # line has no '\n') when the file starts with a byte-order mark, else 0 or -1.
         (
-            F.max("_size").over(in_file)
-            - F.sum("_bytes").over(in_file)
-            - F.sum("_n").over(in_file)
-            >= 2
+            (F.max("_size").over(in_file) - F.sum("_bytes").over(in_file) - F.sum("_n").over(in_file) >= 2)
+            & ~F.col("_path").rlike(COMPRESSED)
         ).alias("_bom"),
     )
     numbered = located.join(blocks, ["_path", "_block"]).select(
@@ -92,11 +95,15 @@ def scan_text(
 def write_lines(df: DataFrame, line: Column | str, path: str, order_by: list | None = None) -> None:
     """Write one text line per row to ``path``, a folder that must not exist yet.
 
+    A value with a newline would read back as two lines, so it fails the write.
+
     With ``order_by`` the rows are range-partitioned and sorted, so reading the part files in
     name order gives the lines in that order.
     """
     out = df.orderBy(*order_by) if order_by else df
     line_col = F.col(line) if isinstance(line, str) else line
+    broken = F.raise_error(F.concat(F.lit("a line must not contain a newline: "), line_col))
+    line_col = F.when(line_col.contains("\n"), broken).otherwise(line_col)
     out.select(line_col.alias("value")).write.mode("errorifexists").text(path)
 
 

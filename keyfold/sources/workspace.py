@@ -8,6 +8,7 @@ executor never takes results with it. The setting is read from the session, neve
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +29,8 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def _bare(path: str) -> str:
-    """A path without its scheme and leading slashes, for comparing locations."""
-    if ":" in path.split("/", 1)[0]:
-        path = path.split(":", 1)[1]
-    return path.lstrip("/").rstrip("/")
+    """A path without scheme, host, escapes and outer slashes, for comparing locations."""
+    return unquote(urlparse(path).path if ":" in path.split("/", 1)[0] else path).strip("/")
 
 
 def reads_from(df, folder: str) -> bool:

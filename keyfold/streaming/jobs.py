@@ -26,7 +26,6 @@ from keyfold.operators.reports import UNKNOWN
 from keyfold.streaming.tables import (
     appended_rows,
     epoch_writer,
-    event_time,
     hour_start,
     latest_rows,
     latest_snapshot,
@@ -137,7 +136,7 @@ def run_product_units(
     spark: SparkSession,
     source: str,
     out: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running units and transactions per product over a purchase feed folder."""
     stream = table_stream(spark, source, max_files_per_trigger)
@@ -159,11 +158,11 @@ def start_item_totals(counts: DataFrame, out: str, trigger: dict | None = None)
 
 def top_item_totals_of(spark: SparkSession, out: str, n: int = 5) -> DataFrame:
     """The ``n`` items with the highest maintained totals, ties to the smaller item."""
-    totals = latest_rows(spark, f"{out}/table", ["item"]).where(F.col("total").isNotNull())
+    totals = latest_rows(spark, f"{out}/table", ["item"], "item string, total bigint").where(F.col("total").isNotNull())
     return top_n_rows(totals, [F.desc("total"), F.asc("item")], n).select("rank", "item", "total")
 
 
-def run_top_item_totals(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1, n: int = 5) -> DataFrame:
+def run_top_item_totals(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None, n: int = 5) -> DataFrame:
     """Maintain per-item totals over a count feed folder; return the current top ``n``."""
     _finish(start_item_totals(table_stream(spark, source, max_files_per_trigger), out))
     return top_item_totals_of(spark, out, n)
@@ -194,12 +193,12 @@ def start_product_location_counts(
 
 
 def run_product_location_counts(
-    spark: SparkSession, source: str, shoppers: DataFrame, out: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, shoppers: DataFrame, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Distinct buyer locations per product over a purchase feed folder and a shopper table."""
     stream = table_stream(spark, source, max_files_per_trigger)
     _finish(start_product_location_counts(stream, shoppers, out))
-    return latest_rows(spark, f"{out}/table", ["product_id"])
+    return latest_rows(spark, f"{out}/table", ["product_id"], "product_id string, n_locations bigint")
 
 
 # Hourly rows per product with a late side output ---------------------------------------------
@@ -210,30 +209,20 @@ def is_late(lateness: str = "1 hour"):
     return F.col("received_at") > F.col("purchased_at") + F.expr(f"INTERVAL {lateness}")
 
 
-def hourly_updates(purchases: DataFrame, lateness: str = "1 hour", slack: str = "1 hour") -> DataFrame:
+def hourly_updates(purchases: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Per product and event-time hour, rows and units of on-time purchases.
 
-    Lateness is decided per row, so the split never depends on batch boundaries. The watermark
-    (``lateness`` + ``slack`` behind the newest hour seen) only lets Spark drop the state of
-    hours that no on-time row can reach any more.
+    Lateness is decided per row, so neither the split nor the counts depend on the order in which
+    files are read. State holds one row per product and hour, as many as the result has; a
+    watermark would drop on-time rows of files read after newer ones.
     """
     on_time = purchases.where(~is_late(lateness) & F.col("product_id").isNotNull())
     hours = on_time.withColumn("hour_start", hour_start("purchased_at"))
-    hours = hours.withColumn("_hour", event_time("hour_start"))
-    delay = f"{_hours(lateness) + _hours(slack)} hours"
-    return (
-        hours.withWatermark("_hour", delay)
-        .groupBy("product_id", "hour_start", "_hour")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("quantity").cast("bigint")).alias("units"))
-        .drop("_hour")
+    return hours.groupBy("product_id", "hour_start").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("quantity").cast("bigint")).alias("units")
     )
 
 
-def _hours(text: str) -> int:
-    amount, unit = text.split()
-    return int(amount) * {"hour": 1, "hours": 1, "day": 24, "days": 24}[unit]
-
-
 def start_hourly_product_rows(
     purchases: DataFrame, out: str, lateness: str = "1 hour", trigger: dict | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -250,11 +239,16 @@ def start_hourly_product_rows(
     return rows, late
 
 
-def run_hourly_product_rows(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_hourly_product_rows(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly rows and units per product over a purchase feed folder; late rows go to ``late/``."""
     stream = table_stream(spark, source, max_files_per_trigger)
     _finish(*start_hourly_product_rows(stream, out))
-    return latest_rows(spark, f"{out}/table", ["product_id", "hour_start"])
+    return latest_rows(
+        spark,
+        f"{out}/table",
+        ["product_id", "hour_start"],
+        "product_id string, hour_start timestamp_ntz, n_rows bigint, units bigint",
+    )
 
 
 def late_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -277,10 +271,10 @@ def start_series_points(readings: DataFrame, out: str, trigger: dict | None = No
     return _upsert_query(series_point_updates(readings), out, trigger)
 
 
-def run_series_points(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_series_points(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newest reading per (name, tick) over a readings feed folder."""
     _finish(start_series_points(table_stream(spark, source, max_files_per_trigger), out))
-    return latest_rows(spark, f"{out}/table", ["name", "tick"])
+    return latest_rows(spark, f"{out}/table", ["name", "tick"], "name string, tick int, reading int")
 
 
 # Clean purchase table, one row per transaction ------------------------------------------------
@@ -329,7 +323,7 @@ def start_dedup_purchases(purchases: DataFrame, out: str, trigger: dict | None =
     )
 
 
-def run_dedup_purchases(spark: SparkSession, source: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_dedup_purchases(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The clean purchase table, one row per transaction, from a purchase feed folder."""
     _finish(start_dedup_purchases(table_stream(spark, source, max_files_per_trigger), out))
     return appended_rows(spark, f"{out}/table")

@@ -42,15 +42,15 @@ def epoch_writer(path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
-    """The upserted table: for every key, the row written by the newest batch (only batches
-    before ``before`` when given; an empty result when none has been written yet)."""
+def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The upserted table: for every key, the row written by the newest batch.
+
+    Before the first batch there is no table yet; the result is then empty, with ``schema``.
+    """
     try:
         rows = spark.read.parquet(path)
     except AnalysisException:
-        return None
-    if before is not None:
-        rows = rows.where(F.col("epoch") < before)
+        return spark.createDataFrame([], schema)
     values = [c for c in rows.columns if c not in keys and c != "epoch"]
     newest = F.max_by(F.struct(*values), F.col("epoch")).alias("_row")
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
@@ -86,9 +86,9 @@ def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataF
     """The newest snapshot of a table written whole by every batch."""
     with_epoch = StructType([*schema.fields, StructField("epoch", LongType())])
     rows = spark.read.schema(with_epoch).parquet(path)
-    newest = rows.agg(F.max("epoch").alias("_newest"))
-    # One row, so the join is a broadcast of a single value.
-    return rows.join(F.broadcast(newest), F.col("epoch") == F.col("_newest")).drop("epoch", "_newest")
+    # A literal batch id prunes the other snapshots' folders from the scan.
+    newest = rows.agg(F.max("epoch")).first()[0]
+    return rows.where(F.col("epoch") == F.lit(newest)).drop("epoch")
 
 
 def appended_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -46,9 +46,9 @@ def _rows(feed):
     return [(t, p, u, q, pr, _m(a), _m(b)) for t, p, u, q, pr, a, b in feed]
 
 
-def _stage(spark, folder, cuts):
-    """Write the feed as one folder per cut, in arrival order, one write after another."""
-    ordered = sorted(FEED, key=lambda r: r[6])
+def _stage(spark, folder, cuts, rows=None):
+    """Write rows, by default the feed in arrival order, as one folder per cut, one after another."""
+    ordered = rows or sorted(FEED, key=lambda r: r[6])
     bounds = [0, *cuts, len(ordered)]
     for k in range(len(bounds) - 1):
         chunk = _rows(ordered[bounds[k] : bounds[k + 1]])
@@ -124,12 +124,16 @@ def test_dedup_independent_of_batches(spark, scratch, cuts):
     assert {r["transaction_id"]: r["received_at"] for r in got} == want
 
 
-def test_hourly_rows_and_late_side_output(spark, scratch):
-    feed = _stage(spark, f"{scratch}/feed", [2, 5, 8])
-    got = jobs.run_hourly_product_rows(spark, feed, f"{scratch}/job")
+@pytest.mark.parametrize("backwards", [False, True])
+def test_hourly_rows_and_late_side_output(spark, scratch, backwards):
+    """On-time rows count even when their file is read after files of much later hours."""
+    day = [("late-night", "p9", "u1", 1, 1.0, 60 * 30, 60 * 30 + 1)] if backwards else []
+    rows = sorted(FEED + day, key=lambda r: r[6], reverse=backwards)
+    feed = _stage(spark, f"{scratch}/feed", [2, 5, 8], rows)
+    got = jobs.run_hourly_product_rows(spark, feed, f"{scratch}/job", max_files_per_trigger=1)
     want = defaultdict(lambda: [0, None])
     late = 0
-    for t, p, u, q, pr, a, b in FEED:
+    for t, p, u, q, pr, a, b in rows:
         if b - a > 60:
             late += 1
             continue

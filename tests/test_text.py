@@ -82,3 +82,32 @@ def test_write_formatted(spark, scratch):
     rows = spark.createDataFrame([(12, "ash"), (None, "gum")], "total bigint, key string")
     write_formatted(rows, "%s--%s", ["total", "key"], f"{scratch}/fmt", order_by=[F.asc("key")])
     assert sorted(r["line"] for r in read_lines(spark, f"{scratch}/fmt").collect()) == ["12--ash", "null--gum"]
+
+
+def test_quarantine_and_good_rows_add_up(spark, scratch):
+    import os
+
+    from keyfold.plans import lines
+    from keyfold.sources.tables import read_lines_of
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    cases = {"counts": lines.parse_count_lines, "users": lines.parse_user_lines, "transactions": lines.apply_transaction_schema}
+    for source, query in cases.items():
+        good = query(spark, folder, quarantine=f"{scratch}/{source}").count()
+        bad = spark.read.parquet(f"{scratch}/{source}")
+        assert {"file", "line_no", "line", "reason"} <= set(bad.columns)
+        assert good + bad.count() == read_lines_of(spark, folder, source).count()
+
+
+def test_compressed_files_and_names_with_spaces(spark, tmp_path):
+    import gzip
+
+    from keyfold.sources.text import scan_text
+
+    folder = tmp_path / "x y"
+    folder.mkdir()
+    for name, text in {"a b.csv.gz": "k,1\n", "large+1.csv.gz": "k,1\n" * 5000}.items():
+        with gzip.open(folder / name, "wb") as file:
+            file.write(text.encode())
+    rows = scan_text(spark, str(tmp_path), relative_to=str(tmp_path)).where("line_no = 1").collect()
+    assert {(r.file, r.line) for r in rows} == {("x y/a b.csv.gz", "k,1"), ("x y/large+1.csv.gz", "k,1")}
