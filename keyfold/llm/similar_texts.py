@@ -229,13 +229,12 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
 
 def one_per_component(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their component, one per id and text.
+    """The rows of ``docs`` whose ``doc_id`` names their component.
 
-    Rows without an id cannot be named and all stay.
+    Rows without an id cannot be named and all stay, as do repeated rows of an id that stays.
     """
     found = similar_texts(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    kept = docs.join(found, F.col("doc_id") == F.col("_dropped"), "left_anti")
-    return kept
+    return docs.join(found, F.col("doc_id") == F.col("_dropped"), "left_anti")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
