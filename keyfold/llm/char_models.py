@@ -23,7 +23,9 @@ from keyfold.llm.text import words
 
 START, END = "\x02", "\x03"
 #: Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+#: Documents and new words that a task works on at once, which bounds its memory.
+SLICE_DOCS, SLICE_WORDS = 500, 20_000
 
 
 def sample_per_group(docs: DataFrame, key: str, group: str, limit: int) -> DataFrame:
@@ -192,13 +194,34 @@ def look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.
     return known[at] == keys, values[at]
 
 
-class WordNumbers(dict):
-    """Numbers words in order of first use."""
+class WordScores(dict):
+    """Numbers words in order of first use; ``table`` has each one's scores, then its length."""
+
+    def __init__(self, model: CharModel):
+        super().__init__()
+        self.model = model
+        self.new: list[str] = []
+        self.table = np.zeros((0, len(model.variants) + 1))
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
+        self.new.append(word)
         return number
 
+    def totals(self, texts: list[str | None]) -> np.ndarray:
+        """Per text the sum of its words' rows."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+            self.table = self.table[:0]
+        ids = [np.fromiter(map(self.__getitem__, (text or "").lower().split()), np.int64) for text in texts]
+        parts = [self.table]
+        for start in range(0, len(self.new), SLICE_WORDS):
+            new = self.new[start : start + SLICE_WORDS]
+            lengths = np.fromiter(map(len, new), np.float64, len(new)) + 1
+            parts.append(np.column_stack([self.model.word_scores(new), lengths]))
+        self.table, self.new = np.concatenate(parts), []
+        return np.stack([self.table[i].sum(axis=0) for i in ids])
+
 
 def score_texts(docs: DataFrame, model: CharModel, text_column: str = "text") -> DataFrame:
     """``docs`` without its text, with ``log_p`` (an array in order of the variants) and ``n_scored``.
@@ -210,25 +233,17 @@ def score_texts(docs: DataFrame, model: CharModel, text_column: str = "text") ->
     rest = [f for f in docs.schema.fields if f.name != text_column]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        numbers, table, lengths = WordNumbers(), np.zeros((0, len(model.variants))), np.zeros(0)
+        words = WordScores(sent.value)
         for batch in batches:
-            if len(numbers) > REMEMBERED_WORDS:
-                numbers, table, lengths = WordNumbers(), np.zeros((0, len(model.variants))), np.zeros(0)
-            ids = [
-                np.fromiter(map(numbers.__getitem__, (text or "").lower().split()), np.int64)
-                for text in batch.column(text_column).to_pylist()
-            ]
-            new = list(numbers)[len(table) :]
-            table = np.vstack([table, model.word_scores(new)])
-            lengths = np.concatenate([lengths, np.fromiter(map(len, new), np.float64, len(new)) + 1])
-            log_p = [table[i].sum(axis=0) for i in ids]
-            columns = [batch.column(f.name) for f in rest]
-            columns += [
-                pa.array(log_p, pa.list_(pa.float64())),
-                pa.array([int(lengths[i].sum()) for i in ids], pa.int64()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, [f.name for f in rest] + ["log_p", "n_scored"])
+            for start in range(0, len(batch), SLICE_DOCS):
+                part = batch.slice(start, SLICE_DOCS)
+                totals = words.totals(part.column(text_column).to_pylist())
+                columns = [part.column(f.name) for f in rest]
+                columns += [
+                    pa.array(list(totals[:, :-1]), pa.list_(pa.float64())),
+                    pa.array(totals[:, -1].astype(np.int64)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in rest] + ["log_p", "n_scored"])
 
     schema = docs.drop(text_column).withColumns({"log_p": F.array(F.lit(0.0)), "n_scored": F.lit(0).cast("long")}).schema
     return docs.mapInArrow(score, schema)
