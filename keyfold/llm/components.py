@@ -22,7 +22,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the logarithm of the longest path.
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
@@ -31,8 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.unionByName(edges.join(least, "a").where("root <> b").select(F.col("b").alias("a"), F.col("root").alias("b")))
         large = large.unionByName(edges.join(least, "a").select("a", F.col("root").alias("b")))
         edges = stored(large.where("a <> b").distinct(), "edges")
-        now = edges.agg(F.count("*"), F.count_distinct("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        # Settled when every node has one parent and nothing moved.
-        if now == before:
+        # Settled when every node hangs on one root and no root hangs on another node.
+        rows, nodes = edges.agg(F.count("*"), F.count_distinct("a")).first()
+        if rows == nodes and edges.join(edges.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
