@@ -29,10 +29,14 @@ SLICE_DOCS, SLICE_WORDS = 500, 20_000
 
 
 def sample_per_group(docs: DataFrame, key: str, group: str, limit: int) -> DataFrame:
-    """About ``limit`` rows of each group, chosen by a hash of the key; smaller groups stay whole."""
+    """About ``limit`` rows of each group, chosen by a hash of the key; smaller groups stay whole.
+
+    Groups are few: each gets a model of its own that every task holds. So their sizes are broadcast,
+    and no text moves.
+    """
     sizes = docs.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_rows"))
     return (
-        docs.join(sizes, F.col(group) == F.col("_group"))
+        docs.join(F.broadcast(sizes), F.col(group) == F.col("_group"))
         .where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) * F.col("_rows") < limit * 1_000_000)
         .drop("_group", "_rows")
     )
