@@ -42,9 +42,11 @@ def sample_per_group(docs: DataFrame, key: str, group: str, limit: int) -> DataF
     )
 
 
-def discounts(counts: pd.Series) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more."""
-    t = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(float)
+def discounts(t: np.ndarray) -> np.ndarray:
+    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more.
+
+    ``t`` says how many n-grams were counted once, twice, three and four times.
+    """
     out = np.array([0.0, 0.5, 1.0, 1.5])
     if t[0] and t[1]:
         ratio = t[0] / (t[0] + 2 * t[1])
@@ -72,7 +74,8 @@ def estimate(counts: pd.DataFrame, order: int) -> pd.DataFrame:
     lower, parts = None, []
     for size in range(1, order + 1):
         n = levels[size]
-        taken = discounts(n)[np.minimum(n.to_numpy(), 3)]
+        times = np.bincount(np.minimum(n, 5), minlength=6)[1:5]
+        taken = discounts(times)[np.minimum(n.to_numpy(), 3)]
         level = pd.DataFrame({"n": n.to_numpy(), "taken": taken, "context": n.index.str[:-1]}, index=n.index)
         totals = level.groupby("context")[["n", "taken"]].sum()
         rest = totals["taken"] / totals["n"]

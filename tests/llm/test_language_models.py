@@ -9,9 +9,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keyfold.llm.backoff_model import score_texts
-from keyfold.llm.char_models import CharModel
+from keyfold.llm.char_models import CharModel, discounts
 from keyfold.llm.language_id import document_languages, fit_languages, identify_language
 from keyfold.llm.toxicity import Grammar, document_toxicity, fit_toxicity, score_toxicity
 from keyfold.llm.trusted_text import document_perplexity, filter_by_perplexity
@@ -73,6 +74,37 @@ def test_grammar_weighs_context():
     assert weigh([("threat", 1.0)]) == 0 < weigh([target, ("threat", 1.0)])
 
 
+def test_perplexity_by_hand(spark):
+    """Interpolated Kneser-Ney probabilities of word pairs, added up word by word."""
+    trusted = [(i, t) for i, t in enumerate(["a b a b c", "a a b", "c a b d", "b b b a", "d", "e a b c a b"] * 3)]
+    asked = [(100, "a b"), (101, "new a A new"), (102, ""), (103, None), (104, "d d")]
+    docs = spark.createDataFrame(trusted + asked, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    ids = spark.createDataFrame([(i,) for i, _ in trusted], "doc_id long")
+    found = {r.doc_id: r.perplexity for r in filter_by_perplexity(docs, ids).collect()}
+
+    learned = docs.where("doc_id < 100 and pmod(xxhash64(text), 5) <> 0").select("text").collect()
+    framed = lambda text: ["<s>", *(text or "").lower().split(), "</s>"]
+    pairs = Counter(p for r in learned for p in itertools.pairwise(framed(r.text)))
+    after = Counter(w for _, w in pairs)
+    times = lambda counts: discounts(np.array([sum(n == r for n in counts.values()) for r in (1, 2, 3, 4)], float))
+    less, less_after = times(pairs), times(after)
+
+    def p(context, word):
+        even = sum(less_after[min(n, 3)] for n in after.values()) / sum(after.values()) / (len(after) + 1)
+        alone = (after[word] - less_after[min(after[word], 3)]) / sum(after.values()) + even
+        seen = {w: n for (c, w), n in pairs.items() if c == context}
+        if not seen:
+            return alone
+        left = sum(less[min(n, 3)] for n in seen.values()) / sum(seen.values())
+        n = seen.get(word, 0)
+        return (n - less[min(n, 3)]) / sum(seen.values()) + left * alone
+
+    assert sum(p("a", w) for w in [*after, "new"]) == pytest.approx(1)
+    for i, text in trusted + asked:
+        logs = [math.log(p(*pair)) for pair in itertools.pairwise(framed(text))]
+        assert found[i] == (pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-4) if text else None)
+
+
 def test_trusted_text_is_kept(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rows = document_perplexity(spark, folder).join(labels, "doc_id")
