@@ -44,6 +44,12 @@ def test_backoff_scores(spark):
     assert all(later < 1 - sum(mass[k] for k in range(1, n)) + 1e-6 for n, later in mass.items())
 
 
+def test_counts_of_a_very_long_text(spark):
+    text = " ".join(f"w{i}" for i in range(600_000))
+    docs = spark.createDataFrame([(1, text, False), (2, text, True)], "doc_id long, text string, held_out boolean")
+    assert {r.n_known for r in score_texts(docs).collect()} == {600_001}
+
+
 def test_character_model_sums_to_one(spark):
     texts = spark.createDataFrame([("x", "aa ab ba b a abab")], "variant string, text string")
     model = CharModel.fit(texts, 3)
