@@ -69,6 +69,17 @@ def test_leaks_survive_substitutions(spark):
     assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {3, 4}
 
 
+def test_leaks_are_judged_by_passage(spark):
+    item = [f"q{i}" for i in range(59)]
+    ends = " ".join(w if i < 20 or i >= 39 else f"z{i}" for i, w in enumerate(item))
+    every_fourth = " ".join(w if i % 4 else f"z{i}" for i, w in enumerate(item))
+    scattered = " ".join(w if i % 3 else f"z{i}" for i, w in enumerate(item))
+    rows = [(1, ends), (2, "a " + every_fourth), (3, scattered), (4, "so one Two three four"), (5, "one two four three")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "one two three")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.n_matched) for r in find_leaks(docs, benchmark).collect()} == {(1, 7, 40), (2, 7, 44), (4, 8, 3)}
+
+
 def test_packing_is_a_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
