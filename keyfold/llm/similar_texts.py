@@ -229,12 +229,21 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
 
 def one_per_component(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their component.
+    """One row of every component of ``docs``: that with the least ``doc_id``, null ids last.
 
-    Rows without an id cannot be named and all stay, as do repeated rows of an id that stays.
+    Rows are told apart by a number of their own, so repeated and null ids are judged row by row. The
+    numbered rows are written once, which keeps their numbers fixed.
     """
-    found = similar_texts(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = similar_texts(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    found = stored(found.select(F.col("doc_id").alias("_row"), "component_id"), "components")
+    joined = found.where("_row <> component_id")
+    grouped = joined.unionByName(joined.select(F.col("component_id").alias("_row"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    ranked = grouped.join(numbered.select("_row", "doc_id"), "_row")
+    kept = ranked.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    dropped = grouped.select("_row").join(kept, "_row", "left_anti")
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,14 @@ def test_components_equal_all_pairs(docs):
     assert kept == {r.component_id for r in got}
 
 
+def test_one_row_per_component(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(5, text("a")), (5, text("a")), (5, text("b")), (3, text("a") + " more"), (None, text("c")), (None, text("c")), (9, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = [(3, text("a") + " more"), (5, text("b")), (None, text("c")), (9, None), (9, None)]
+    assert Counter(map(tuple, one_per_component(docs).collect())) == Counter(expected)
+
+
 def test_leaks_survive_substitutions(spark):
     item = " ".join(f"q{i}" for i in range(30))
     changed = item.replace("q12", "zz").replace("q20", "yy")
