@@ -9,6 +9,7 @@ of a shard needs padding.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -37,6 +38,8 @@ K1, B = 1.2, 0.75
 #: Split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+#: The same tokenizer with the tokens that were added to it, such as document separators.
+TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_UNITS = 400_000
 
 
@@ -52,12 +55,24 @@ class UnitIds(dict):
         with open(os.path.join(folder, RANKS), "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file)}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, TOKENIZER), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.added = {content: array("H", [number]).tobytes() for content, number in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self.added_token = re.compile(f"({'|'.join(longest_first)})") if added else None
 
     def __missing__(self, unit: str) -> bytes:
         self[unit] = ids = array("H", self.encoding.encode_ordinary(unit)).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
+        """Ids of a text; added tokens in it have their own id and split it."""
+        if not any(content in text for content in self.added):
+            return self.encode_plain(text)
+        parts = self.added_token.split(text)
+        return b"".join(self.added[part] if i % 2 else self.encode_plain(part) for i, part in enumerate(parts) if part)
+
+    def encode_plain(self, text: str) -> bytes:
         if len(self) > REMEMBERED_UNITS:
             self.clear()
         if "  " in text or SPACE_AFTER_SPACE.search(text):

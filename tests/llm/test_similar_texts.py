@@ -93,7 +93,7 @@ def test_packing_is_a_round_trip(spark, docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    odd = ["two  spaces   three \n\n x", "tab\t y  z 　 q", " don't it's ", "\n \n", "é😀  😀", "long " * 5000]
+    odd = ["two  spaces   three \n\n x", "tab\t y  z 　 q", " don't it's ", "\n \n", "é😀  😀", "long " * 5000, "end <|endoftext|> start<|endoftext|>"]
     texts = docs.unionByName(spark.createDataFrame(list(enumerate(odd, 5000)), docs.schema)).where("doc_id is not null")
     texts = texts.dropDuplicates(["doc_id"])
     pieces, sequences = defaultdict(list), defaultdict(list)
