@@ -21,9 +21,19 @@ ASSIGNMENT = (
 ACCESS_KEY = r"AKIA[A-Z0-9]++"
 #: A maximal run of hexadecimal digits, 24 or more.
 HEX_KEY = r"(?<![0-9a-f])[0-9a-f]{24,}+"
+#: A private key from its first line to its END line or, where that is missing, to the end of the
+#: encoded body. Line breaks may be written out as \\n, and lines may be quoted.
+KEY_BLOCK = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:\s*+[A-Z][A-Za-z-]*+:[^\r\n]*+)*+(?:(?:\s|\\[nr]|[>|\"'#*])*+[A-Za-z0-9+/=]{16,}+)++"
+    r"(?:(?:\s|\\r)*?(?:\n|\\n)[\x20\t>|]*+[A-Za-z0-9+/=]{1,15}+(?=[\"']?\s*?(?:\n|\\n|$)))?)"
+)
+#: What surrounds and breaks up a key's body.
+KEY_FRAME = r"-----[A-Z0-9 ]+-----|\\[nr]|[^A-Za-z0-9+/=]"
 #: Forms with a published prefix or frame: private key blocks, signed web tokens, vendor keys.
 FRAMED = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----|(?<![A-Za-z0-9_])(?:eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"
+    KEY_BLOCK + r"|(?<![A-Za-z0-9_])(?:eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"
     r"|gh[pousr]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{30,})"
 )
 #: Kinds in the order that settles equal starts.
@@ -32,8 +42,15 @@ KINDS = ("assign", "access", "hex", "framed")
 LIVE_OWNERS = 1
 
 
+def is_key_block(value: Column) -> Column:
+    return value.startswith("-----BEGIN ")
+
+
 def candidate_spans(text: Column) -> Column:
-    """All candidates of a text by start, then kind. ``framed`` ones overlapping others are left out."""
+    """All candidates of a text by start, then kind. ``framed`` ones overlapping others are left out.
+
+    Private keys always stay: another match inside one covers only a part of it.
+    """
     value_length = lambda v: F.char_length(F.regexp_extract(v, ASSIGNMENT, 1))
     base = F.concat(
         match_spans(text, ASSIGNMENT, "assign", keep=lambda v: value_length(v) >= 6),
@@ -41,7 +58,7 @@ def candidate_spans(text: Column) -> Column:
         match_spans(text, HEX_KEY, "hex"),
     )
     framed = match_spans(text, FRAMED, "framed")
-    return F.concat(base, F.filter(framed, lambda s: ~overlaps_any(s, base)))
+    return F.concat(base, F.filter(framed, lambda s: is_key_block(s["value"]) | ~overlaps_any(s, base)))
 
 
 def in_text_order(spans: Column) -> Column:
@@ -55,6 +72,13 @@ def secret_value(span: Column) -> Column:
     return F.when(span["kind"] == "assign", F.regexp_extract(span["value"], ASSIGNMENT, 1)).otherwise(span["value"])
 
 
+def identity(span: Column) -> Column:
+    """What makes two secrets the same: of a private key its body, however its lines are broken."""
+    value = secret_value(span)
+    whole_key = (span["kind"] == "framed") & is_key_block(value)
+    return F.when(whole_key, F.regexp_replace(value, KEY_FRAME, "")).otherwise(value)
+
+
 def find_secrets(docs: DataFrame, text_column: str = "text", owner_column: str = "source") -> DataFrame:
     """Every row of ``docs`` as ``record`` with its ``secrets`` in text order.
 
@@ -74,7 +98,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", owner_column: str =
     found = spark.read.parquet(folder)
 
     each = found.select("row", "owner", F.posexplode("spans").alias("nth", "span")).withColumn(
-        "digest", F.sha2(secret_value(F.col("span")), 256)
+        "digest", F.sha2(identity(F.col("span")), 256)
     )
     # Rows per owner first: a value that a third of all documents copy shrinks before it moves.
     held = (
@@ -110,6 +134,9 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", owner_column: str
     maybe = F.coalesce(F.size(candidate_spans(F.col(text_column))) > 0, F.lit(False))
     found = find_secrets(docs.where(maybe), text_column, owner_column)
     live = F.transform(F.filter("secrets", lambda s: s["live"]), lambda s: secret_value(s))
+    # The longest first, so that a match inside a private key does not break up the key.
+    sized = F.transform(live, lambda v: F.struct((-F.char_length(v)).alias("size"), v.alias("value")))
+    live = F.transform(F.sort_array(sized), lambda s: s["value"])
     text = F.aggregate(live, F.col("record")[text_column], lambda t, value: F.replace(t, value, F.lit("[secret]")))
     clean = found.select(
         *[(text if c == text_column else F.col("record")[c]).alias(c) for c in docs.columns]
