@@ -52,9 +52,8 @@ class Transducer:
         return self.moves.get((state, word_class), (state, 1.0))
 
 
-#: A threat needs somebody it is aimed at.
-AIMED_THREAT = Transducer({(0, THREAT): (0, 0.0), (0, TARGET): (1, 1.0)})
-AIMED = Transducer({(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.5), (1, THREAT): (1, 1.5)})
+#: A threat needs somebody it is aimed at; one that comes first waits for its target.
+AIMED = Transducer({(0, TARGET): (1, 1.0), (0, THREAT): (0, 1.5), (1, INSULT): (1, 1.5), (1, THREAT): (1, 1.5)})
 NEGATED = Transducer({(0, NEGATION): (1, 1.0), (1, INSULT): (0, 0.6), (1, THREAT): (0, 0.3)})
 QUOTED = Transducer({(0, REPORTED): (1, 1.0), (1, INSULT): (1, 0.7), (1, THREAT): (1, 0.5)})
 
@@ -63,19 +62,26 @@ QUOTED = Transducer({(0, REPORTED): (1, 1.0), (1, INSULT): (1, 0.7), (1, THREAT)
 class Grammar:
     """The composition of several transducers, its states built when first reached."""
 
-    parts: tuple[Transducer, ...] = (AIMED_THREAT, AIMED, NEGATED, QUOTED)
+    parts: tuple[Transducer, ...] = (AIMED, NEGATED, QUOTED)
     moves: dict = field(default_factory=dict)
 
     def clause_weight(self, tokens: list[tuple[str, float]]) -> float:
-        """Sum of the adjusted weights of a clause's ``(class, weight)`` tokens."""
-        state, total = (0,) * len(self.parts), 0.0
+        """Sum of the adjusted weights of a clause's ``(class, weight)`` tokens.
+
+        Threats count once the clause has named a target, before or after them.
+        """
+        state, total, waiting, aimed = (0,) * len(self.parts), 0.0, 0.0, False
         for word_class, weight in tokens:
             if (state, word_class) not in self.moves:
                 steps = [part.step(s, word_class) for part, s in zip(self.parts, state, strict=True)]
                 self.moves[state, word_class] = tuple(s for s, _ in steps), float(np.prod([f for _, f in steps]))
             state, factor = self.moves[state, word_class]
-            total += weight * factor
-        return total
+            aimed = aimed or word_class == TARGET
+            if word_class == THREAT:
+                waiting += weight * factor
+            else:
+                total += weight * factor
+        return total + waiting if aimed else total
 
 
 class WordWeights(dict):
@@ -95,7 +101,7 @@ class WordWeights(dict):
 def text_weight(text: str, lexicon: WordWeights, grammar: Grammar) -> float:
     text = text.lower()
     # Most texts have no insult or threat; only the others are cut into clauses.
-    if not any(lexicon[word][1] for word in set(text.split())):
+    if not any(lexicon[word][1] for word in set(CLAUSE_END.sub(" ", text).split())):
         return 0.0
     return sum(grammar.clause_weight([lexicon[w] for w in clause.split()]) for clause in CLAUSE_END.split(text))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyfold.llm.backoff_model import score_texts
 from keyfold.llm.char_models import CharModel, discounts
 from keyfold.llm.language_id import document_languages, fit_languages, identify_language
-from keyfold.llm.toxicity import Grammar, document_toxicity, fit_toxicity, score_toxicity
+from keyfold.llm.toxicity import Grammar, WordWeights, document_toxicity, fit_toxicity, score_toxicity, text_weight
 from keyfold.llm.trusted_text import document_perplexity, filter_by_perplexity
 
 
@@ -80,6 +80,14 @@ def test_grammar_weighs_context():
     assert weigh([("threat", 1.0)]) == 0 < weigh([target, ("threat", 1.0)])
 
 
+def test_threats_count_before_their_target():
+    """The threats are made up for the test."""
+    weight = lambda text: text_weight(text, WordWeights({}), Grammar())
+    assert weight("I will kill you") == weight("you I will kill.") == 1.5
+    assert weight("I will not kill you") < 1.5
+    assert weight("kill. You there") == weight("kill time") == 0
+
+
 def test_perplexity_by_hand(spark):
     """Interpolated Kneser-Ney probabilities of word pairs, added up word by word."""
     trusted = [(i, t) for i, t in enumerate(["a b a b c", "a a b", "c a b d", "b b b a", "d", "e a b c a b"] * 3)]
