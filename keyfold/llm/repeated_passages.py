@@ -3,22 +3,26 @@
 A window is 20 consecutive words. A window repeats if the same words also start earlier: in a document
 with a smaller id, or before it in the same document. Every word that a repeating window covers goes.
 
-1. Each window has a minimiser, the least hash among its 5-word grams. Consecutive windows that share
-   it travel as one packed string to the minimiser's partition, about three words for each word of text
-   instead of twenty. Grams that make up a large share of the corpus rank last as minimisers, so the
+1. Each window has a minimiser, the least hash among its grams of six words. Consecutive windows with
+   the same one form a run. Grams that make up a large share of the corpus rank last as minimisers, so the
    windows around a common phrase spread over many partitions.
-2. Runs that a block of documents holds more than once travel once; the later ones repeat in any case.
-3. A partition sorts its windows, minimiser by minimiser. The first of equal ones stays.
+2. Minimisers are counted alone first. Only runs whose minimiser stands in the corpus again can repeat.
+3. Such a run travels as one packed string to the minimiser's partition, about three words for each word
+   of text instead of twenty. Runs that a block of documents holds more than once travel once; the later
+   ones repeat in any case.
+4. A partition sorts its windows, minimiser by minimiser. The first of equal ones stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm.hot_hashes import block_counts, hot_hashes, hot_share
@@ -27,7 +31,7 @@ from keyfold.llm.text import text_or_empty
 from keyfold.sources.tables import read_table
 
 #: Words of a window, and of the grams among which its minimiser is chosen.
-WINDOW, GRAM = 20, 5
+WINDOW, GRAM = 20, 6
 #: A block or buffer closes at this many words, which bounds a task's memory.
 BLOCK_WORDS = 1_000_000
 #: Odd multipliers of two independent sequence hashes.
@@ -69,36 +73,54 @@ def grams(hashes: np.ndarray) -> np.ndarray:
     return mix(SequenceHash(hashes, BASES[0])(places, places + GRAM), np.uint64(GRAM))
 
 
-def minimisers(hashes: np.ndarray, hot: np.ndarray) -> np.ndarray:
-    """The least gram of the window at every place; ``hot`` grams come after all others."""
+def minimisers(hashes: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least gram of the window at every place, and where it stands; ``hot`` grams come last."""
     found = grams(hashes)
     if len(found) < WINDOW - GRAM + 1:
-        return found[:0]
+        return found[:0], np.zeros(0, np.int64)
     rank = found >> np.uint64(1)
     if len(hot):
         at = np.minimum(np.searchsorted(hot, found), len(hot) - 1)
         rank[hot[at] == found] |= LAST
-    return np.lib.stride_tricks.sliding_window_view(rank, WINDOW - GRAM + 1).min(axis=1)
+    windows = np.lib.stride_tricks.sliding_window_view(rank, WINDOW - GRAM + 1)
+    at = np.arange(len(windows)) + windows.argmin(axis=1)
+    return rank[at], at
 
 
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
-    """Words of whole documents with the documents' ids, twin marks and numbers of words."""
-    words, docs, twins, sizes = [], [], [], []
+@dataclass
+class Block:
+    """Words of whole documents, with the ids, twin marks and sizes of those documents.
+
+    ``shared`` holds, where given, the minimisers of each document that the corpus has again.
+    """
+
+    words: list[bytes]
+    doc: np.ndarray
+    twin: np.ndarray
+    sizes: np.ndarray
+    shared: list[np.ndarray]
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """Cut a task's batches of ``doc, twin, text`` and maybe ``shared`` into blocks."""
+    words, rows, shared = [], [], []
+    pack = lambda: Block(words, *(np.array(column, np.int64) for column in zip(*rows, strict=True)), shared)
     for batch in batches:
         texts = batch.column("text").cast(pa.binary())
-        for doc, twin, text in zip(batch.column("doc").to_pylist(), batch.column("twin").to_pylist(), texts, strict=True):
-            found = split_words(text.as_py())
+        lists = batch.column("shared") if "shared" in batch.schema.names else None
+        for row, (doc, twin) in enumerate(zip(batch.column("doc").to_pylist(), batch.column("twin").to_pylist(), strict=True)):
+            found = split_words(texts[row].as_py())
             if len(found) < WINDOW:
                 continue
             words += found
-            docs.append(doc)
-            twins.append(twin)
-            sizes.append(len(found))
+            rows.append((doc, twin, len(found)))
+            if lists is not None:
+                shared.append(np.asarray(lists[row].values))
             if len(words) >= BLOCK_WORDS:
-                yield words, np.array(docs), np.array(twins), np.array(sizes)
-                words, docs, twins, sizes = [], [], [], []
+                yield pack()
+                words, rows, shared = [], [], []
     if words:
-        yield words, np.array(docs), np.array(twins), np.array(sizes)
+        yield pack()
 
 
 def common_grams(texts: DataFrame) -> np.ndarray:
@@ -106,10 +128,10 @@ def common_grams(texts: DataFrame) -> np.ndarray:
     share = hot_share(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, *_ in blocks(batches):
-            found, counts = block_counts(grams(hash_words(words)), share)
-            rows = [np.append(found.view(np.int64), 0), np.append(counts, len(words)), np.append(np.zeros(len(found), bool), True)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows], ["hash", "n", "is_total"])
+        for block in blocks(batches):
+            found, counts = block_counts(grams(hash_words(block.words)), share)
+            columns = [np.append(found.view(np.int64), 0), np.append(counts, len(block.words)), np.append(np.zeros(len(found), bool), True)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "n", "is_total"])
 
     counted = texts.mapInArrow(run, "hash bigint, n bigint, is_total boolean").persist()
     total = counted.where("is_total").agg(F.sum("n")).first()[0] or 0
@@ -118,53 +140,107 @@ def common_grams(texts: DataFrame) -> np.ndarray:
     return found
 
 
-def pack_runs(texts: DataFrame, hot: np.ndarray) -> DataFrame:
-    """Runs of consecutive windows with one minimiser, as RUNS; known repeats have no packed words."""
+@dataclass
+class Runs:
+    """Runs of a block: their minimisers, documents (as places in the block), first words and windows."""
+
+    least: np.ndarray
+    doc: np.ndarray
+    begin: np.ndarray
+    windows: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block, hashes: np.ndarray, hot: np.ndarray) -> Runs:
+        least, at = minimisers(hashes, hot)
+        place = np.arange(len(least))
+        doc = np.repeat(np.arange(len(block.sizes)), block.sizes)[: len(least)]
+        inside = place + WINDOW <= np.cumsum(block.sizes)[doc]
+        place, doc, least, at = place[inside], doc[inside], least[inside], at[inside]
+        first = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (doc[1:] != doc[:-1])]))
+        return cls(least[first], doc[first], place[first], np.diff(np.append(first, len(least))))
+
+    def take(self, kept: np.ndarray) -> Runs:
+        return Runs(self.least[kept], self.doc[kept], self.begin[kept], self.windows[kept])
+
+
+def shared_minimisers(texts: DataFrame, hot: np.ndarray) -> DataFrame:
+    """``twin, shared``: the minimisers of each document that some run of the corpus has again.
+
+    Those that one block has several times are known to be shared and need no partner: they go anywhere,
+    and one row without a document stands for them at their minimiser's place.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, docs, twins, sizes in blocks(batches):
-            hashes = hash_words(words)
-            ends = np.cumsum(sizes)
-            least = minimisers(hashes, hot)
-            # Windows that stay within their document, and the first of every run of them.
-            place = np.arange(len(least))
-            doc = np.repeat(np.arange(len(sizes)), sizes)[: len(least)]
-            inside = place + WINDOW <= ends[doc]
-            place, doc, least = place[inside], doc[inside], least[inside]
-            first = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])]))
-            windows = np.diff(np.append(first, len(least)))
-            begin, doc, least = place[first], doc[first], least[first]
-            end = begin + windows + WINDOW - 1
-            start = begin - (ends - sizes)[doc]
-
-            content = [SequenceHash(hashes, base)(begin, end) for base in BASES]
-            order = np.lexsort((start, twins[doc], docs[doc], *content, windows))
-            same = np.ones(len(order) - 1, bool)
-            for part in (*content, windows):
-                same &= part[order][1:] == part[order][:-1]
-            later = np.zeros(len(order), bool)
-            later[order[1:]] = same
-            packed = [None if seen else b" ".join(words[a:b]) for seen, a, b in zip(later.tolist(), begin.tolist(), end.tolist(), strict=True)]
-            # A repeated row of the table is no repeat: it has the place of the one before it.
-            place_of = lambda column: column[order][1:] == column[order][:-1]
-            copy = np.zeros(len(order), bool)
-            copy[order[1:]] = same & place_of(docs[doc]) & place_of(twins[doc]) & place_of(start)
-            # Known repeats have nothing to meet and go anywhere.
-            least = np.where(later, mix(docs[doc].view(np.uint64), start.astype(np.uint64)), least)
-            columns = [least.view(np.int64), docs[doc], twins[doc], start.astype(np.int32), windows.astype(np.int32), pa.array(packed, pa.binary())]
-            batch = pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], RUN_NAMES)
-            yield batch.filter(pa.array(~copy))
-
-    return texts.mapInArrow(run, RUNS)
-
-
-RUN_NAMES = [column.split()[0] for column in RUNS.split(", ")]
+        for block in blocks(batches):
+            runs = Runs.of(block, hash_words(block.words), hot)
+            values, inverse, counts = np.unique(runs.least, return_inverse=True, return_counts=True)
+            known = counts[inverse] > 1
+            twin = block.twin[runs.doc]
+            route = np.where(known, mix(runs.least, twin.view(np.uint64)), runs.least)
+            stand_ins = values[counts > 1]
+            none = np.zeros(len(stand_ins), np.int64)
+            columns = [
+                pa.array(np.concatenate([route, stand_ins]).view(np.int64)),
+                pa.array(np.concatenate([runs.least, stand_ins]).view(np.int64)),
+                pa.array(np.concatenate([twin, none]), mask=np.arange(len(twin) + len(none)) >= len(twin)),
+                pa.array(np.concatenate([known, none.astype(bool)])),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["route", "minimiser", "twin", "known"])
+
+    rows = texts.mapInArrow(run, "route bigint, minimiser bigint, twin bigint, known boolean")
+    beside = Window.partitionBy("route").orderBy("route")
+    met = F.lag("route").over(beside).isNotNull() | F.lead("route").over(beside).isNotNull()
+    found = rows.withColumn("met", met).where((F.col("met") | F.col("known")) & F.col("twin").isNotNull())
+    return found.groupBy("twin").agg(F.collect_list("minimiser").alias("shared"))
+
+
+def pack_runs(records: DataFrame, text_column: str, hot: np.ndarray) -> DataFrame:
+    """The runs of ``records`` with ``shared`` minimisers, as RUNS; known repeats have no packed words."""
+
+    def texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+        text = pc.struct_field(batch.column("record"), text_column)
+        return pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("twin"), text, batch.column("shared")], ["doc", "twin", "text", "shared"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(map(texts, batches)):
+            hashes = hash_words(block.words)
+            runs = Runs.of(block, hashes, hot)
+            lists = np.concatenate(block.shared).view(np.uint64)
+            owner = np.repeat(np.arange(len(block.shared)), [len(x) for x in block.shared])
+            runs = runs.take(np.isin(mix(runs.least, runs.doc.astype(np.uint64)), mix(lists, owner.astype(np.uint64))))
+            if len(runs.least):
+                yield packed_rows(block, hashes, runs)
+
+    return records.mapInArrow(run, RUNS)
+
+
+def packed_rows(block: Block, hashes: np.ndarray, runs: Runs) -> pa.RecordBatch:
+    """RUNS of a block. Of equal runs only the first carries its words."""
+    end = runs.begin + runs.windows + WINDOW - 1
+    doc, twin = block.doc[runs.doc], block.twin[runs.doc]
+    start = runs.begin - (np.cumsum(block.sizes) - block.sizes)[runs.doc]
+    content = [*(SequenceHash(hashes, base)(runs.begin, end) for base in BASES), runs.windows]
+    order = np.lexsort((start, twin, doc, *content))
+    equals_previous = lambda columns: np.logical_and.reduce([c[order][1:] == c[order][:-1] for c in columns])
+    later, copy = np.zeros((2, len(order)), bool)
+    later[order[1:]] = equals_previous(content)
+    # A repeated row of the table is no repeat: it has the place of the one before it.
+    copy[order[1:]] = equals_previous([*content, doc, twin, start])
+    # Known repeats have nothing to meet and go anywhere.
+    route = np.where(later, mix(doc.view(np.uint64), start.astype(np.uint64)), runs.least)
+    packed = [
+        None if seen else b" ".join(block.words[a:b])
+        for seen, a, b in zip(later.tolist(), runs.begin.tolist(), end.tolist(), strict=True)
+    ]
+    columns = [pa.array(c) for c in (route.view(np.int64), doc, twin, start.astype(np.int32), runs.windows.astype(np.int32))]
+    rows = pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary())], ["minimiser", "doc", "twin", "start", "windows", "packed"])
+    return rows.filter(pa.array(~copy))
 
 
 def repeats_of(runs: pa.Table) -> pa.RecordBatch:
     """Word ranges of repeating windows among all runs of some minimisers, as RANGES."""
-    known = runs.filter(pa.compute.is_null(runs["packed"]))
-    runs = runs.filter(pa.compute.is_valid(runs["packed"])).sort_by([(c, "ascending") for c in ("doc", "twin", "start")])
+    known = runs.filter(pc.is_null(runs["packed"]))
+    runs = runs.filter(pc.is_valid(runs["packed"])).sort_by([(c, "ascending") for c in ("doc", "twin", "start")])
     doc, twin, start, windows = (np.asarray(runs[c]) for c in ("doc", "twin", "start", "windows"))
     packed = runs["packed"].to_pylist()
     if packed:
@@ -251,18 +327,19 @@ def mark_repeats(docs: DataFrame, text_column: str = "text", id_column: str = "d
     id, a null id first; rows that share an id are ordered by a hash of their texts, and rows equal in both
     count as one document and get the same result. An empty table gives an empty table.
     """
-    order: list[Column] = [
-        F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63))).alias("doc"),
-        F.xxhash64(text_or_empty(F.col(text_column))).alias("twin"),
-    ]
-    texts = docs.select(*order, F.col(text_column).alias("text"))
-    ranges = find_repeats(pack_runs(texts, common_grams(texts)))
-    ranges = ranges.groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    records = docs.select(*order, F.struct("*").alias("record"))
-    cut = F.arrow_udf(cut_ranges, "text string, n_words bigint, n_removed bigint")
-    return records.join(ranges, ["doc", "twin"], "left").select(
-        "record", cut(F.col("record")[text_column], F.col("ranges")).alias("kept")
+    doc = F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
+    # Both joins need the same columns, so Spark moves the texts once and reads them twice.
+    records = docs.select(
+        F.xxhash64(doc, text_or_empty(F.col(text_column))).alias("twin"), doc.alias("doc"), F.struct("*").alias("record")
     )
+    texts = records.select("doc", "twin", F.col("record")[text_column].alias("text"))
+    hot = common_grams(texts)
+    joined = records.join(shared_minimisers(texts, hot), "twin")
+    runs = pack_runs(joined, text_column, hot)
+    ranges = find_repeats(runs).groupBy("twin").agg(F.collect_list(F.struct("doc", "start", "end")).alias("ranges"))
+    cut = F.arrow_udf(cut_ranges, "text string, n_words bigint, n_removed bigint")
+    own = F.filter("ranges", lambda r: r["doc"] == F.col("doc"))
+    return records.join(ranges, "twin", "left").select("record", cut(F.col("record")[text_column], own).alias("kept"))
 
 
 def without_repeats(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
