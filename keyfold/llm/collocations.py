@@ -4,9 +4,9 @@ Phrases are counted exactly by sorting suffixes. Every word begins a suffix, the
 piece of text.
 
 1. Each block of documents sends its distinct suffixes with their counts to a partition chosen by
-   their two leading words, so that all occurrences of a phrase meet. The few word pairs that make up a large
-   share of the corpus are spread by their third word as well; their own counts travel separately, as do
-   those of single words.
+   their leading word, so that all occurrences of a phrase meet. The few words that make up a large share
+   of the corpus are spread by their second word as well, and such pairs of words by their third; how often
+   the word or pair itself occurs then travels separately.
 2. A partition sorts its suffixes by multikey three-way quicksort: suffixes are split into those with a
    smaller, the same and a greater word than a pivot, and the middle part goes on with the next word. The
    size of a middle part is the count of a phrase. Parts below the least count are abandoned.
@@ -46,7 +46,7 @@ BLOCK_WORDS = 1_000_000
 #: Marks that end a piece of text become a line break, tabs become spaces.
 MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
 TOKEN = re.compile(rb"\n|[^ \n]+")
-SUFFIXES = "route bigint, lang string, least_words int, suffix string, n bigint"
+SUFFIXES = "route bigint, lang string, least_words int, lead string, tails string, counts array<int>"
 PHRASES = "lang string, words int, phrase string, n bigint"
 
 
@@ -92,15 +92,19 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         yield Block(tokens, langs, sizes)
 
 
-def count_pairs(texts: DataFrame, share: float) -> DataFrame:
-    """Per block: the words of each language, and the hashes of pairs that reach ``share`` of its words."""
+def count_leads(texts: DataFrame, share: float) -> DataFrame:
+    """Per block: how many words each language has, and hashes of words and pairs with ``share`` of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             first, second = block.word(0), block.word(1)
             words = np.bincount(block.lang[first > 0], minlength=len(block.langs))
-            pair = second > 0
-            found, counts = block_counts(block.route(block.lang[pair], first[pair], second[pair]), share)
+            word, pair = first > 0, second > 0
+            leads = [
+                block_counts(block.route(block.lang[word], first[word]), share),
+                block_counts(block.route(block.lang[pair], first[pair], second[pair]), share),
+            ]
+            found, counts = map(np.concatenate, zip(*leads, strict=True))
             langs = pa.array([*block.langs, *[None] * len(found)], pa.string())
             hashes = np.concatenate([np.zeros(len(words), np.int64), found.view(np.int64)])
             yield pa.RecordBatch.from_arrays([langs, pa.array(hashes), pa.array(np.concatenate([words, counts]))], ["lang", "hash", "n"])
@@ -108,47 +112,59 @@ def count_pairs(texts: DataFrame, share: float) -> DataFrame:
     return texts.mapInArrow(run, "lang string, hash bigint, n bigint")
 
 
+def dealt(block: Block, at: np.ndarray, least: int, depth: int, led_by: int) -> pa.RecordBatch:
+    """SUFFIXES of ``depth`` words that begin ``at`` the given places, packed by their ``led_by`` first words."""
+    words = [block.word(k)[at] for k in range(depth)]
+    key = block.lang[at]
+    for word in words:
+        _, key = np.unique(key * len(block.vocabulary) + word, return_inverse=True)
+    _, places, counts = np.unique(key, return_index=True, return_counts=True)
+    lang, words = block.lang[at][places], [word[places] for word in words]
+
+    # Distinct suffixes are in order, so those with the same lead are neighbours.
+    new = np.ones(len(places), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in (lang, *words[:led_by])])
+    first = np.flatnonzero(new)
+    offsets = pa.array(np.append(first, len(places)).astype(np.int32))
+
+    def joined(columns: list[np.ndarray], rows: slice | np.ndarray) -> pa.Array:
+        if not columns:
+            return pa.array([""] * len(places), pa.string())
+        texts = [pc.take(block.vocabulary, pa.array(c[rows], mask=c[rows] == 0)) for c in columns]
+        # A suffix that has ended has an empty rest.
+        texts[0] = pc.fill_null(texts[0], b"")
+        return pc.binary_join_element_wise(*texts, pa.scalar(b" ", pa.binary()), null_handling="skip").cast(pa.string())
+
+    lang = lang[first]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(block.route(lang, *(word[first] for word in words[:led_by])).view(np.int64)),
+            pa.array(block.langs[lang], pa.string()),
+            pa.array(np.full(len(first), least, np.int32)),
+            joined(words[:led_by], first),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, joined(words[led_by:], slice(None))), "\n"),
+            pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int32))),
+        ],
+        ["route", "lang", "least_words", "lead", "tails", "counts"],
+    )
+
+
 def deal_suffixes(texts: DataFrame, hot: np.ndarray) -> DataFrame:
     """Distinct suffixes of every block with their counts, as SUFFIXES.
 
     Phrases of fewer than ``least_words`` words are not to be counted from a suffix.
     """
 
-    def distinct(block: Block, lang: np.ndarray, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the distinct rows among equal ones, and how many there are of each."""
-        key = lang
-        for word in words:
-            _, key = np.unique(key * len(block.vocabulary) + word, return_inverse=True)
-        _, places, counts = np.unique(key, return_index=True, return_counts=True)
-        return places, counts
-
-    def rows(block: Block, at: np.ndarray, least: int, depth: int, led_by: int) -> pa.RecordBatch:
-        words = [block.word(k)[at] for k in range(depth)]
-        places, counts = distinct(block, block.lang[at], words)
-        lang, words = block.lang[at][places], [word[places] for word in words]
-        text = [pc.take(block.vocabulary, pa.array(np.where(word > 0, word, -1), mask=word == 0)) for word in words]
-        joined = pc.binary_join_element_wise(*text, pa.scalar(b" ", pa.binary()), null_handling="skip")
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(block.route(lang, *words[:led_by]).view(np.int64)),
-                pa.array(block.langs[lang], pa.string()),
-                pa.array(np.full(len(lang), least, np.int32)),
-                joined.cast(pa.string()),
-                pa.array(counts),
-            ],
-            ["route", "lang", "least_words", "suffix", "n"],
-        )
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            first, second = block.word(0), block.word(1)
-            pair = second > 0
-            common = np.zeros(len(pair), bool)
-            common[pair] = np.isin(block.route(block.lang[pair], first[pair], second[pair]), hot)
-            yield rows(block, np.flatnonzero(first > 0), 1, 1, 1)
-            yield rows(block, np.flatnonzero(pair & ~common), 2, LONGEST, 2)
-            yield rows(block, np.flatnonzero(common), 2, 2, 2)
-            yield rows(block, np.flatnonzero(common & (block.word(2) > 0)), 3, LONGEST, 3)
+            first, second, third = (block.word(k) for k in range(3))
+            hot_word = (first > 0) & np.isin(block.route(block.lang, first), hot)
+            hot_pair = hot_word & (second > 0) & np.isin(block.route(block.lang, first, second), hot)
+            yield dealt(block, np.flatnonzero((first > 0) & ~hot_word), 1, LONGEST, 1)
+            yield dealt(block, np.flatnonzero(hot_word), 1, 1, 1)
+            yield dealt(block, np.flatnonzero(hot_word & (second > 0) & ~hot_pair), 2, LONGEST, 2)
+            yield dealt(block, np.flatnonzero(hot_pair), 2, 2, 2)
+            yield dealt(block, np.flatnonzero(hot_pair & (third > 0)), 3, LONGEST, 3)
 
     return texts.mapInArrow(run, SUFFIXES)
 
@@ -181,21 +197,29 @@ def quicksort_counts(words: np.ndarray, counts: np.ndarray, least: int) -> Itera
 
 def phrases_of(suffixes: pa.Table, least: int) -> pa.RecordBatch:
     """Counts of the frequent phrases among all suffixes of some routes, as PHRASES."""
-    split = pc.split_pattern(suffixes["suffix"].combine_chunks(), " ")
+    suffixes = suffixes.combine_chunks()
+    column = lambda name: suffixes[name].chunk(0)
+    tails, counts = pc.split_pattern(column("tails"), "\n"), column("counts")
+    row = np.repeat(np.arange(len(suffixes)), np.diff(np.asarray(tails.offsets)))
+    tail = tails.flatten()
+    tail = pc.if_else(pc.equal(tail, ""), None, tail)
+    suffix = pc.binary_join_element_wise(column("lead").take(pa.array(row)), tail, " ", null_handling="skip")
+
+    split = pc.split_pattern(suffix, " ")
     flat = split.flatten().dictionary_encode()
     sizes = np.diff(np.asarray(split.offsets))
     words = np.full((len(sizes), LONGEST + 2), -1, np.int64)
     # Language and least number of words come first, so that suffixes which differ in them stay apart.
-    words[:, 0] = np.asarray(suffixes["lang"].combine_chunks().dictionary_encode().indices)
-    words[:, 1] = np.asarray(suffixes["least_words"])
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    words[row, 2 + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = np.asarray(flat.indices)
-    found = quicksort_counts(words, np.asarray(suffixes["n"]), least)
+    words[:, 0] = np.asarray(column("lang").dictionary_encode().indices)[row]
+    words[:, 1] = np.asarray(column("least_words"))[row]
+    nth = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    words[np.repeat(np.arange(len(sizes)), sizes), 2 + nth] = np.asarray(flat.indices)
+    found = quicksort_counts(words, np.asarray(counts.flatten()).astype(np.int64), least)
     kept = [(at, depth - 2, n) for at, depth, n in found if depth - 2 >= words[at, 1]]
     at, depth, n = (list(column) for column in zip(*kept, strict=True)) if kept else ([], [], [])
-    texts = suffixes["suffix"].take(pa.array(at, pa.int64())).to_pylist()
+    texts = suffix.take(pa.array(at, pa.int64())).to_pylist()
     phrases = [" ".join(text.split(" ")[:size]) for text, size in zip(texts, depth, strict=True)]
-    langs = suffixes["lang"].take(pa.array(at, pa.int64())).combine_chunks()
+    langs = column("lang").take(pa.array(row[at] if at else [], pa.int64()))
     return pa.RecordBatch.from_arrays([langs, pa.array(depth, pa.int32()), pa.array(phrases, pa.string()), pa.array(n, pa.int64())], ["lang", "words", "phrase", "n"])
 
 
@@ -214,7 +238,7 @@ def frequent_phrases(suffixes: DataFrame, least: int) -> DataFrame:
                 yield phrases_of(pa.Table.from_batches([*held, batch.slice(0, cut)]), least)
                 held, size, batch = [], 0, batch.slice(cut)
             held.append(batch)
-            size += len(batch)
+            size += len(batch.column("counts").flatten())
             last = routes[-1]
         if held:
             yield phrases_of(pa.Table.from_batches(held), least)
@@ -273,8 +297,8 @@ def mine_collocations(docs: DataFrame, text_column: str = "text", lang_column: s
     and empty texts have no words, and repeated rows count each time. An empty table gives an empty table.
     """
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit(UNKNOWN)).alias("lang"), F.col(text_column).alias("text"))
-    share = hot_share(docs.sparkSession)
-    counted = stored(count_pairs(texts, share), "word_pairs")
+    share = 2 * hot_share(docs.sparkSession)
+    counted = stored(count_leads(texts, share), "leads")
     totals = counted.where(F.col("lang").isNotNull()).groupBy("lang").agg(F.sum("n").alias("n"))
     total = totals.agg(F.sum("n")).first()[0] or 0
     hot = hot_hashes(counted.where(F.col("lang").isNull()), total, share)
