@@ -82,6 +82,42 @@ def parse_double(text: Column | str) -> Column:
     return F.when(trimmed.rlike(DECIMAL_PATTERN) & finite, value)
 
 
+#: Text that a declared type accepts, besides 32-bit integers and doubles. Decimals are checked apart.
+TYPED_PATTERNS = {
+    "tinyint": INTEGER_PATTERN,
+    "smallint": INTEGER_PATTERN,
+    "bigint": INTEGER_PATTERN,
+    "boolean": r"^(?i:true|false)$",
+    "date": r"^[+-]?[0-9]{4,6}-[0-9]{2}-[0-9]{2}$",
+    "timestamp": r"^[+-]?[0-9]{4,6}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$",
+}
+TYPED_PATTERNS["timestamp_ntz"] = TYPED_PATTERNS["timestamp"]
+
+
+def parse_typed(text: Column | str, kind: str) -> Column:
+    """Read text as a value of the Spark type ``kind``, or null when it does not hold exactly one.
+
+    ``kind`` is a simple type name such as ``bigint``, ``decimal(12,2)``, ``date``, ``timestamp_ntz`` or
+    ``boolean``. Surrounding ASCII white space is accepted; a decimal with more digits after the point
+    than its type keeps is not, unless they are zeros.
+    """
+    if kind == "string":
+        return _col(text)
+    if kind == "int":
+        return parse_int32(text)
+    if kind == "double":
+        return parse_double(text)
+    trimmed = trim_ascii(text)
+    if kind.startswith("decimal"):
+        scale = kind.rstrip(")").split(",")[1]
+        pattern = r"^[+-]?[0-9]+(\.[0-9]{0," + scale + r"}0*)?$"
+    elif kind in TYPED_PATTERNS:
+        pattern = TYPED_PATTERNS[kind]
+    else:
+        raise ValueError(f"text cannot be read as {kind}")
+    return F.when(trimmed.rlike(pattern), trimmed.try_cast(kind))
+
+
 def fail_on(condition: Column, message: Column | str) -> Column:
     """A predicate that is true, or fails the query when ``condition`` holds.
 

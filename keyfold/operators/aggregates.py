@@ -70,3 +70,19 @@ def first_per_key(
     keys = [key] if isinstance(key, str) else key
     ranked = Window.partitionBy(*keys).orderBy(*[c.desc() if descending else c.asc() for c in cols])
     return df.withColumn("_rn", F.row_number().over(ranked)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def exact_percentiles(df: DataFrame, key: list[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """Per key its rows (``n_rows``) and exact percentiles: the smallest value that at least that share of
+    the rows do not exceed, never interpolated. ``percents`` maps result columns to percentages.
+
+    Rows are counted per distinct value first; a running sum over the counts finds the values, so no group
+    is ever held as a list. Null values are left out.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count("*").alias("_n"))
+    in_order = Window.partitionBy(*key).orderBy(value)
+    placed = counts.withColumns({"_upto": F.sum("_n").over(in_order), "_all": F.sum("_n").over(Window.partitionBy(*key))})
+    reached = lambda percent: F.col("_upto") * 100 >= F.col("_all") * percent
+    return placed.groupBy(*key).agg(
+        F.sum("_n").alias("n_rows"), *[F.min(F.when(reached(p), F.col(value))).alias(name) for name, p in percents.items()]
+    )

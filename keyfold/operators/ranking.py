@@ -14,10 +14,13 @@ aggregation, and no global window ever forces a single-partition exchange.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators.aggregates import sum_by_key
+from keyfold.sources.workspace import staged
 
 
 def top_values(df: DataFrame, score: str, n: int) -> DataFrame:
@@ -119,3 +122,33 @@ def top_n_totals(df: DataFrame, key: str, value: str, n: int = 5) -> DataFrame:
 def bottom_n_totals(df: DataFrame, key: str, value: str, n: int = 5) -> DataFrame:
     """Sum per key, then the ``n`` keys with the lowest totals; ties go to the smaller key."""
     return top_n_rows(totals(df, key, value), [F.asc("total"), F.asc(key)], n)
+
+
+def score_edges(df: DataFrame, value: str, scores: int) -> list[Column]:
+    """The values from which a row of ``df`` scores 2, 3, ... up to ``scores``, null where none does.
+
+    A row scores one more than the whole ``scores``-ths of all rows that have a strictly lower value.
+    Distinct values are counted and range-partitioned; each partition adds up its own counts, and one row
+    per partition carries the sums before it. No task sorts all rows, and only the edges come to the driver.
+    """
+    counts = df.groupBy(value).agg(F.count("*").alias("_n"))
+    spread = staged(
+        counts.repartitionByRange(value).withColumn("_part", F.spark_partition_id()), "value_counts"
+    )
+    parts = spread.groupBy("_part").agg(F.sum("_n").alias("_rows"))
+    total = F.sum("_rows").over(Window.partitionBy(F.lit(0)))
+    before = F.sum("_rows").over(Window.partitionBy(F.lit(0)).orderBy("_part")) - F.col("_rows")
+    parts = parts.select("_part", before.alias("_before"), total.alias("_total"))
+    running = F.sum("_n").over(Window.partitionBy("_part").orderBy(value)) - F.col("_n")
+    below = spread.withColumn("_running", running).join(parts, "_part")
+    reached = (F.col("_before") + F.col("_running")) * scores
+    edges = below.agg(
+        *[F.min(F.when(reached >= F.col("_total") * k, F.col(value))).cast("string").alias(f"_{k}") for k in range(1, scores)]
+    ).first()
+    return [F.lit(edge).cast(df.schema[value].dataType) for edge in edges]
+
+
+def score_of(value: str, edges: list[Column]) -> Column:
+    """The score of a value by the edges of :func:`score_edges`."""
+    steps = [F.when(F.col(value) >= edge, 1).otherwise(0) for edge in edges]
+    return reduce(Column.__add__, steps, F.lit(1)).cast("int")

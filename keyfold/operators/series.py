@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,3 +56,21 @@ def latest_per_key(df: DataFrame, key: str, time: str, value: str, tiebreak: str
     return kept.groupBy(key).agg(latest).select(
         key, F.col(f"_m.{time}").alias(time), F.col(f"_m.{value}").alias(value)
     )
+
+
+def trailing_average(df: DataFrame, key: str, time: str, value: str, span: int, slice_spans: int = 10) -> DataFrame:
+    """Each row of a series with the number (``n_points``) and ``average`` of the values in the ``span``
+    time units that end at it.
+
+    A series is cut into slices of ``slice_spans`` spans, and each slice also gets the rows of the last span
+    before it, so that a long series is spread over many tasks for about a tenth more rows.
+    """
+    at = F.col(time).cast("bigint")
+    own = F.floor(at / F.lit(span * slice_spans)).cast("bigint")
+    reaches_next = F.floor((at + span - 1) / F.lit(span * slice_spans)).cast("bigint")
+    sliced = df.select(key, time, value, own.alias("_own"), F.explode(F.array_distinct(F.array(own, reaches_next))).alias("_slice"))
+    window = Window.partitionBy(key, "_slice").orderBy(at).rangeBetween(-(span - 1), 0)
+    averaged = sliced.withColumns(
+        {"n_points": F.count(value).over(window), "average": F.sum(F.col(value).cast("bigint")).over(window) / F.count(value).over(window)}
+    )
+    return averaged.where("_slice = _own").select(key, time, value, "n_points", "average")

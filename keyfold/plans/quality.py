@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyfold.operators.aggregates import exact_percentiles
 from keyfold.functions.columns import event_time, hour_start, split_fields
 from keyfold.plans.common import purchases, shoppers
 from keyfold.plans.lines import TRANSACTION_SCHEMA, split_sql
@@ -166,3 +167,20 @@ FROM purchases
 WHERE product_id IS NOT NULL AND received_at > purchased_at + INTERVAL 1 HOUR
 GROUP BY 1, 2
 """
+
+
+def product_hourly_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and purchase hour the median and 99th percentile of the delay until arrival, in
+    microseconds. Waiting for the latter after each purchase catches 99% of the hour's rows."""
+    rows = purchases(spark, folder).where(F.col("product_id").isNotNull())
+    lag = F.unix_micros(event_time("received_at")) - F.unix_micros(event_time("purchased_at"))
+    delays = rows.select("product_id", hour_start("purchased_at").alias("hour_start"), lag.alias("lag"))
+    return exact_percentiles(delays, ["product_id", "hour_start"], "lag", {"median_lag_us": 50, "p99_lag_us": 99})
+
+
+PRODUCT_HOURLY_ARRIVAL_LAG_SQL = """
+SELECT product_id, date_trunc('hour', purchased_at) AS hour_start, count(*) AS n_rows,
+       quantile_disc(epoch_us(received_at) - epoch_us(purchased_at), 0.5) AS median_lag_us,
+       quantile_disc(epoch_us(received_at) - epoch_us(purchased_at), 0.99) AS p99_lag_us
+FROM purchases WHERE product_id IS NOT NULL GROUP BY 1, 2
+"""

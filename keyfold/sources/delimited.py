@@ -4,7 +4,7 @@ A line is split at a literal separator with trailing empty fields dropped, field
 position, extra fields are ignored and quotes are literal. Numeric fields must be exact: a
 32-bit integer is an optional '-' and digits, a double is a finite decimal number, both allowed
 surrounding ASCII white space. Each line either becomes one typed row or one quarantine row with
-the reason; nothing is silently lost.
+the reason; nothing is silently lost. Other types have their usual text form.
 """
 
 from __future__ import annotations
@@ -15,14 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.functions.columns import (
-    fail_on,
-    is_decimal_text,
-    is_int32_text,
-    parse_double,
-    parse_int32,
-    split_fields,
-)
+from keyfold.functions.columns import fail_on, parse_typed, split_fields
 
 TAB = "\t"
 COMMA = ","
@@ -43,30 +36,16 @@ def header_line(layout: tuple[str, list[str]]) -> str:
 
 @dataclass(frozen=True)
 class Field:
-    """A field taken by position: ``kind`` is 'string', 'int' or 'double'."""
+    """A field taken by position: ``kind`` is a simple type name such as 'string', 'int' or 'date'."""
 
     index: int
     name: str
     kind: str = "string"
 
 
-_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "double": T.DoubleType()}
-
-
-def _typed(raw: Column, kind: str) -> Column:
-    if kind == "int":
-        return parse_int32(raw)
-    if kind == "double":
-        return parse_double(raw)
-    return raw
-
-
-def _check(raw: Column, kind: str) -> Column:
-    if kind == "int":
-        return is_int32_text(raw)
-    if kind == "double":
-        return is_decimal_text(raw)
-    return F.lit(True)
+def _wrong_type(kind: str) -> str:
+    """The reason given for text that is no value of ``kind``."""
+    return {"int": "not a 32-bit integer", "double": "not a finite number"}.get(kind, f"not a {kind}")
 
 
 def parse_delimited(
@@ -97,7 +76,7 @@ def parse_delimited(
         *keep,
         "line",
         *([arr.alias("fields")] if keep_fields else []),
-        *[_typed(F.get(arr, f.index), f.kind).alias(f.name) for f in fields],
+        *[parse_typed(F.get(arr, f.index), f.kind).alias(f.name) for f in fields],
         reason.alias("reason"),
     )
     parsed = parsed.withColumn("field", _failing_field(fields))
@@ -127,8 +106,8 @@ def broken_rule(
     rules.append((F.size(fields_array) < need, f"fewer than {need} fields"))
     for f in fields:
         if f.kind != "string":
-            text = "not a 32-bit integer" if f.kind == "int" else "not a finite number"
-            rules.append((~_check(F.get(fields_array, f.index), f.kind), f"{f.name}: {text}"))
+            value = parse_typed(F.get(fields_array, f.index), f.kind)
+            rules.append((value.isNull(), f"{f.name}: {_wrong_type(f.kind)}"))
     # One flat CASE WHEN: the first rule that holds names the reason.
     reason = F.when(rules[0][0], F.lit(rules[0][1]))
     for condition, text in rules[1:]:
@@ -156,12 +135,9 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     )
 
 
-_KINDS = {"string": "string", "integer": "int", "double": "double"}
-
-
 def schema_fields(schema: T.StructType) -> list[Field]:
     """Positional fields for a declared schema: field ``i`` of a line is column ``schema[i]``."""
-    return [Field(i, f.name, _KINDS[f.dataType.typeName()]) for i, f in enumerate(schema.fields)]
+    return [Field(i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
 
 
 def declare_required(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -170,12 +146,12 @@ def declare_required(rows: DataFrame, schema: T.StructType) -> DataFrame:
     Good lines have passed every check, so their required values are present; coalescing with
     a literal records that in the plan, and the columns become non-nullable.
     """
-    zero = {"string": F.lit(""), "int": F.lit(0), "double": F.lit(0.0)}
+    stand_in = {"string": "", "boolean": "false", "date": "1970-01-01", "timestamp": "1970-01-01", "timestamp_ntz": "1970-01-01"}
     out = []
     for f, spec in zip(schema_fields(schema), schema.fields):
         c = F.col(f.name)
         if not spec.nullable:
-            c = F.coalesce(c, zero[f.kind])
+            c = F.coalesce(c, F.lit(stand_in.get(f.kind, "0")).cast(f.kind))
         out.append(c.alias(f.name))
     return rows.select(
         F.coalesce(F.col("file"), F.lit("")).alias("file"),

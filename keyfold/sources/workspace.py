@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,6 +28,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/keyfold/{label}-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder and read it back, for results that are used several times."""
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _bare(path: str) -> str:
     """A path without scheme, host, escapes and outer slashes, for comparing locations."""
     return unquote(urlparse(path).path if ":" in path.split("/", 1)[0] else path).strip("/")

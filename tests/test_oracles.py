@@ -16,6 +16,9 @@ MODULES = [
     "keyfold.plans.lines",
     "keyfold.plans.jobs",
     "keyfold.plans.quality",
+    "keyfold.plans.buyers",
+    "keyfold.plans.rollups",
+    "keyfold.plans.exchange",
 ]
 
 
