@@ -12,11 +12,10 @@ from keyfold.functions.columns import (
     hour_start,
     is_decimal_text,
     is_int32_text,
-    join_fields,
-    join_list,
     parse_double,
     parse_int32,
     parse_number,
+    parse_typed,
     split_fields,
     text_or_null,
     trim_ascii,
@@ -34,11 +33,10 @@ __all__ = [
     "hour_start",
     "is_decimal_text",
     "is_int32_text",
-    "join_fields",
-    "join_list",
     "parse_double",
     "parse_int32",
     "parse_number",
+    "parse_typed",
     "split_fields",
     "text_or_null",
     "trim_ascii",

@@ -132,11 +132,6 @@ def text_or_null(c: Column | str) -> Column:
     return F.coalesce(_col(c).cast("string"), F.lit("null"))
 
 
-def join_fields(sep: str, *cols: Column | str) -> Column:
-    """Join values as text with ``sep``; missing values are written as 'null'."""
-    return F.concat_ws(sep, *[text_or_null(c) for c in cols])
-
-
 def format_fields(template: str, *cols: Column | str) -> Column:
     """Fill a ``%s`` template with the columns' text, 'null' for a missing value; for example
     ``format_fields("%s--%s", "total", "key")``. Pass lists through :func:`format_list`."""
@@ -165,11 +160,6 @@ def parse_number(text: Column | str, kind: str = "int", on_error: str = "null")
     return F.when(bad, F.raise_error(message).cast(kind)).otherwise(value)
 
 
-def join_list(c: Column | str, sep: str = ",") -> Column:
-    """Join the elements of a string array with ``sep``."""
-    return F.array_join(_col(c), sep)
-
-
 def flatten_rows(c: Column | str) -> Column:
     """Concatenate an array of arrays into one array."""
     return F.flatten(_col(c))

@@ -10,16 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _fill(df: DataFrame, defaults: dict | None) -> DataFrame:
-    if not defaults:
-        return df
-    return df.select(
-        *[
-            F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
-            for c in df.columns
-        ]
-    )
+from keyfold.operators.relational import fill_missing
 
 
 def left_join(left: DataFrame, right: DataFrame, on: str, defaults: dict | None = None) -> DataFrame:
@@ -28,7 +19,10 @@ def left_join(left: DataFrame, right: DataFrame, on: str, defaults: dict | None
     Unmatched rows, and matched rows whose value is null, take ``defaults``. Null keys never
     match.
     """
-    return _fill(left.join(right, on=on, how="left"), defaults)
+    joined = left.join(right, on=on, how="left")
+    for column, default in (defaults or {}).items():
+        joined = fill_missing(joined, column, default)
+    return joined
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:

@@ -71,7 +71,7 @@ def top_n_rows(df: DataFrame, order: list[Column], n: int, rank: str = "rank") -
     ``orderBy().limit()`` plans as ``TakeOrderedAndProject``: each task keeps its own best n
     rows and only those are merged; the rank is then numbered over at most n rows.
     """
-    top = df.orderBy(*order).limit(n)
+    top = take_n(df, n, *order)
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order))).orderBy(rank)
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.functions.columns import collection_size
 from keyfold.operators.aggregates import count_distinct_by_key
 from keyfold.operators.joins import inner_join, left_join, lookup_join
 from keyfold.operators.ranking import top_n_per_group
@@ -64,7 +65,7 @@ def product_location_sets(txns: DataFrame, users: DataFrame, order_by: str = "se
 def product_location_summary(txns: DataFrame, users: DataFrame, order_by: str = "seq") -> DataFrame:
     """Per product, the newest-location set and its size."""
     sets = product_location_sets(txns, users, order_by)
-    return sets.select("product_id", "locations", F.size("locations").alias("n_locations"))
+    return sets.select("product_id", "locations", collection_size("locations").alias("n_locations"))
 
 
 def product_location_counts(txns: DataFrame, users: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.affinity import top_companions, top_offers
 from keyfold.operators.ranking import score_edges, score_of
+from keyfold.operators.relational import unnest
 from keyfold.plans.common import purchases
 from keyfold.plans.purchase_stats import first_arrivals
 from keyfold.sources.workspace import staged
@@ -120,7 +121,7 @@ def buyer_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     day = F.to_date("purchased_at")
     week = F.date_sub(day, F.weekday(day))
     weeks = purchases(spark, folder).where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_set(week).alias("weeks"))
-    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    active = unnest(weeks.select(F.array_min("weeks").alias("cohort_week"), "weeks"), "weeks", "week")
     later = (F.date_diff("week", "cohort_week") / 7).cast("int")
     counted = active.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count("*").alias("n_active"))
     # Everyone is active in the first week, so that row holds the size of the cohort.

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.columns import bracketed
+from keyfold.functions.columns import bracketed, flatten_rows
 from keyfold.operators.joins import inner_join, left_join, one_per_key
 from keyfold.operators.ranking import (
     keep_top_values,
@@ -132,7 +132,7 @@ def run_top_score_groups(
     ordered = F.sort_array(F.collect_list(F.struct("file", "line_no", "fields")))
     grouped = kept.groupBy("score").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.flatten(F.transform(ordered, lambda x: x["fields"])).alias("fields"),
+        flatten_rows(F.transform(ordered, lambda x: x["fields"])).alias("fields"),
     )
     result = _with_score_line(
         grouped, "score", F.array_join("fields", ","), GROUP_SEPARATOR

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators.joins import cogroup, inner_join, left_join
-from keyfold.operators.relational import union_all
+from keyfold.operators.relational import project, tag_source, union_all
 from keyfold.operators.reports import UNKNOWN
 from keyfold.plans.common import JOINED_COLUMNS, purchases, shoppers, with_newest_location
 from keyfold.plans.lines import parse_user_lines
@@ -117,13 +117,9 @@ FROM l FULL JOIN r ON l.user_id = r.user_id
 def tagged_user_purchase_union(spark: SparkSession, folder: str) -> DataFrame:
     """Shopper rows tagged 'L' with their location and purchase rows tagged 'P' with their
     product, stacked by user as one bag."""
-    users = shoppers(spark, folder).select(
-        "user_id", F.lit("L").alias("tag"), F.col("location").alias("payload")
-    )
-    bought = purchases(spark, folder).select(
-        "user_id", F.lit("P").alias("tag"), F.col("product_id").alias("payload")
-    )
-    return union_all(users, bought)
+    users = project(shoppers(spark, folder), "user_id", F.col("location").alias("payload"))
+    bought = project(purchases(spark, folder), "user_id", F.col("product_id").alias("payload"))
+    return project(union_all(tag_source(users, "L"), tag_source(bought, "P")), "user_id", "tag", "payload")
 
 
 TAGGED_USER_PURCHASE_UNION_SQL = """
@@ -135,9 +131,9 @@ SELECT user_id, 'P' AS tag, product_id AS payload FROM purchases
 
 def all_user_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The shopper table and the users text lines as one bag, each row marked with its origin."""
-    table = shoppers(spark, folder).select("user_id", "location", F.lit("table").alias("origin"))
-    text = parse_user_lines(spark, folder).select("user_id", "location", F.lit("text").alias("origin"))
-    return union_all(table, text)
+    table = project(shoppers(spark, folder), "user_id", "location")
+    text = project(parse_user_lines(spark, folder), "user_id", "location")
+    return union_all(tag_source(table, "table", "origin"), tag_source(text, "text", "origin"))
 
 
 ALL_USER_LOCATIONS_SQL = """

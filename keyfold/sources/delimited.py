@@ -9,7 +9,9 @@ the reason; nothing is silently lost. Other types have their usual text form.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,12 +148,13 @@ def declare_required(rows: DataFrame, schema: T.StructType) -> DataFrame:
     Good lines have passed every check, so their required values are present; coalescing with
     a literal records that in the plan, and the columns become non-nullable.
     """
-    stand_in = {"string": "", "boolean": "false", "date": "1970-01-01", "timestamp": "1970-01-01", "timestamp_ntz": "1970-01-01"}
+    moment = dt.datetime(1970, 1, 1)
+    stand_in = {"string": "", "boolean": False, "date": moment.date(), "timestamp": moment, "timestamp_ntz": moment}
     out = []
     for f, spec in zip(schema_fields(schema), schema.fields):
         c = F.col(f.name)
         if not spec.nullable:
-            c = F.coalesce(c, F.lit(stand_in.get(f.kind, "0")).cast(f.kind))
+            c = F.coalesce(c, F.lit(stand_in.get(f.kind, Decimal(0) if f.kind.startswith("decimal") else 0)).cast(f.kind))
         out.append(c.alias(f.name))
     return rows.select(
         F.coalesce(F.col("file"), F.lit("")).alias("file"),
