@@ -126,8 +126,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that repeat no benchmark item, unchanged."""
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leak_id"), "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("record"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"))
+    leaked = F.col("row_id").eqNullSafe(F.col("leak_id")) & (F.col("row_hash") == F.col("text_hash"))
+    return rows.join(leaks, leaked, "left_anti").select("record.*")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

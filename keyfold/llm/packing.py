@@ -170,6 +170,9 @@ def reading_order(texts: list[np.ndarray]) -> Iterator[int]:
         seed = last
 
 
+#: Least text for a shard of its own: about a hundred sequences.
+SHARD_BYTES = 100 * SEQUENCE_TOKENS * 4
+
 PACKED = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -208,7 +211,10 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str) -> DataFrame:
         if texts:
             yield pack(texts, ids, first)[0]
 
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each shard pads its last sequence, so it gets enough text for that to be little.
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    most = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(1, min(most, text_bytes // SHARD_BYTES))
     return token_ids(docs, tokenizer_folder).repartition(shards, "row").mapInArrow(run, PACKED)
 
 

@@ -1,8 +1,8 @@
 """Credentials in text, told apart from widely copied examples by who holds them.
 
 Patterns propose candidates. Each candidate's hash is counted over the whole corpus by distinct
-documents and distinct owners: a value many owners share is a published example, a value only one
-owner holds looks live.
+documents and distinct owners: a value many owners share is a published example, one that few owners
+hold looks live. What is assigned to a name such as "secret" must also look like a credential.
 """
 
 from __future__ import annotations
@@ -38,8 +38,10 @@ FRAMED = (
 )
 #: Kinds in the order that settles equal starts.
 KINDS = ("assign", "access", "hex", "framed")
-#: A value held by at most this many owners looks live.
-LIVE_OWNERS = 1
+#: A value held by at most this many owners looks live: people paste a key twice, examples spread further.
+LIVE_OWNERS = 2
+#: An assigned value looks like a credential if it is this long and mixes letters with digits.
+CREDENTIAL = r"^(?=.*[0-9])(?=.*[A-Za-z]).{8,}"
 
 
 def is_key_block(value: Column) -> Column:
@@ -72,6 +74,11 @@ def secret_value(span: Column) -> Column:
     return F.when(span["kind"] == "assign", F.regexp_extract(span["value"], ASSIGNMENT, 1)).otherwise(span["value"])
 
 
+def looks_secret(span: Column) -> Column:
+    """False for plain words and numbers that only follow a name such as "secret"."""
+    return (span["kind"] != "assign") | secret_value(span).rlike(CREDENTIAL)
+
+
 def identity(span: Column) -> Column:
     """What makes two secrets the same: of a private key its body, however its lines are broken."""
     value = secret_value(span)
@@ -83,7 +90,8 @@ def find_secrets(docs: DataFrame, text_column: str = "text", owner_column: str =
     """Every row of ``docs`` as ``record`` with its ``secrets`` in text order.
 
     A secret is ``kind, start, end, value, documents, owners, live``: how many rows and distinct
-    owners hold the value in the whole table, and whether it looks live. A null owner counts as one
+    owners hold the value in the whole table, and whether it looks live. A row that holds a value twice
+    counts once. A null owner counts as one
     owner of its own. Null and empty texts have no secrets; repeated rows are separate documents.
     The scan's findings are written once to the shared folder, so the text is matched only once.
     """
@@ -102,7 +110,9 @@ def find_secrets(docs: DataFrame, text_column: str = "text", owner_column: str =
     )
     # Rows per owner first: a value that a third of all documents copy shrinks before it moves.
     held = (
-        each.groupBy("digest", "owner")
+        each.select("digest", "owner", "row")
+        .distinct()
+        .groupBy("digest", "owner")
         .agg(F.count("*").alias("documents"))
         .groupBy("digest")
         .agg(F.sum("documents").alias("documents"), F.count("*").alias("owners"))
@@ -116,7 +126,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", owner_column: str =
                 "span.*",
                 "documents",
                 "owners",
-                (F.col("owners") <= LIVE_OWNERS).alias("live"),
+                ((F.col("owners") <= LIVE_OWNERS) & looks_secret(F.col("span"))).alias("live"),
             ).alias("secret"),
         )
         .groupBy("row")
@@ -129,18 +139,41 @@ def find_secrets(docs: DataFrame, text_column: str = "text", owner_column: str =
     )
 
 
+def may_hold_secrets(text: Column) -> Column:
+    """True for every text with a candidate, and for a few others."""
+    found = text.rlike(ASSIGNMENT) | text.contains("AKIA") | text.rlike(HEX_KEY) | text.rlike(FRAMED)
+    return F.coalesce(found, F.lit(False))
+
+
+def masked(text: Column, secrets: Column) -> Column:
+    """``text`` with the place of every live secret's value replaced by ``[secret]``."""
+    # The value stands at the end of an assignment; all other matches are the value.
+    place = lambda s: F.struct((s["end"] - F.char_length(secret_value(s))).alias("start"), s["end"].alias("end"))
+    places = F.sort_array(F.transform(F.filter(secrets, lambda s: s["live"]), place))
+
+    def step(state: Column, p: Column) -> Column:
+        upto = F.concat(state["parts"], F.array(F.substring(text, state["at"] + 1, p["start"] - state["at"])))
+        return F.struct(
+            F.greatest(state["at"], p["end"]).alias("at"),
+            # A value that begins inside the one before it is part of that one.
+            F.when(p["start"] >= state["at"], upto).otherwise(state["parts"]).alias("parts"),
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    rest = lambda state: F.concat(state["parts"], F.array(F.substring(text, state["at"] + 1, F.char_length(text))))
+    return F.when(F.size(places) > 0, F.array_join(F.aggregate(places, start, step, rest), "[secret]")).otherwise(text)
+
+
 def redact_secrets(docs: DataFrame, text_column: str = "text", owner_column: str = "source") -> DataFrame:
-    """``docs`` with every live-looking secret replaced by ``[secret]``; no row is dropped."""
-    maybe = F.coalesce(F.size(candidate_spans(F.col(text_column))) > 0, F.lit(False))
+    """``docs`` with every live-looking secret replaced by ``[secret]``; no row is dropped.
+
+    Only the matched places change: the same word elsewhere in the text stays.
+    """
+    maybe = may_hold_secrets(F.col(text_column))
     found = find_secrets(docs.where(maybe), text_column, owner_column)
-    live = F.transform(F.filter("secrets", lambda s: s["live"]), lambda s: secret_value(s))
-    # The longest first, so that a match inside a private key does not break up the key.
-    sized = F.transform(live, lambda v: F.struct((-F.char_length(v)).alias("size"), v.alias("value")))
-    live = F.transform(F.sort_array(sized), lambda s: s["value"])
-    text = F.aggregate(live, F.col("record")[text_column], lambda t, value: F.replace(t, value, F.lit("[secret]")))
-    clean = found.select(
-        *[(text if c == text_column else F.col("record")[c]).alias(c) for c in docs.columns]
-    )
+    record = F.col("record")
+    text = masked(record[text_column], F.col("secrets"))
+    clean = found.select(*[(text if c == text_column else record[c]).alias(c) for c in docs.columns])
     return docs.where(~maybe).unionByName(clean)
 
 

@@ -234,16 +234,16 @@ def one_per_component(docs: DataFrame) -> DataFrame:
     Rows are told apart by a number of their own, so repeated and null ids are judged row by row. The
     numbered rows are written once, which keeps their numbers fixed.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    found = similar_texts(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("record")), "numbered")
+    found = similar_texts(numbered.select(F.col("_row").alias("doc_id"), "record.text"))
     found = stored(found.select(F.col("doc_id").alias("_row"), "component_id"), "components")
     joined = found.where("_row <> component_id")
     grouped = joined.unionByName(joined.select(F.col("component_id").alias("_row"), "component_id").distinct())
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    ranked = grouped.join(numbered.select("_row", "doc_id"), "_row")
+    ranked = grouped.join(numbered.select("_row", "record.doc_id"), "_row")
     kept = ranked.groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
     dropped = grouped.select("_row").join(kept, "_row", "left_anti")
-    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
+    return numbered.join(dropped, "_row", "left_anti").select("record.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

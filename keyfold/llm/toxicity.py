@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.llm.samples import in_sample
 from keyfold.llm.text import words
 from keyfold.sources.tables import read_table
 
@@ -167,7 +168,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on ``docs`` (``doc_id, text``) joined to ``labels`` (``doc_id, toxic``), about TRAINING_DOCS rows."""
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     share = min(1.0, TRAINING_DOCS / max(1, labels.count()))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    drawn = in_sample("doc_id", share)
     # Both sides shrink before the join, so no full text moves.
     sample = (
         docs.select("doc_id", "text").where(drawn & F.col("text").isNotNull()).join(labels.where(drawn), "doc_id")

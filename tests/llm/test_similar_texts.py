@@ -116,3 +116,26 @@ def test_pipeline_keeps_clean_documents(spark):
     for name, stage in pipeline.STAGES[:-1]:
         before, docs = docs.count(), pipeline.stored(stage(spark, docs, folder), name)
         assert docs.columns == columns and 0.8 * before < docs.count() <= before
+
+
+def test_columns_may_have_any_name(spark):
+    """Columns of the tables may be called what the operators call theirs."""
+    names = ["_id", "_row", "record", "text_hash", "item_id", "component_id"]
+    passage = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(i, passage, *names) for i in range(2)] + [(2, "a clean text", *names)], ["doc_id", "text", *names])
+    benchmark = spark.createDataFrame([(1, passage, "x")], "item_id long, text string, _id string")
+    one = one_per_component(docs)
+    assert one.columns == docs.columns
+    assert [tuple(r)[2:] for r in one.collect()] == [tuple(names)] * 2
+    clean = without_leaks(docs, benchmark)
+    assert clean.columns == docs.columns
+    assert [tuple(r) for r in clean.collect()] == [(2, "a clean text", *names)]
+
+
+def test_packing_pads_little(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    used = pack_documents(docs, os.environ["TOKENIZER_DIR"]).groupBy("sequence_id").sum("length").collect()
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(r[1] for r in used) > 0.95 * SEQUENCE_TOKENS * len(used)
