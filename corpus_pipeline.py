@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.benchmark_overlap import without_leaks
 from keyfold.llm.components import stored
-from keyfold.llm.packing import pack_documents, packed_pieces
+from keyfold.llm.packing import pack_documents
 from keyfold.llm.secrets import redact_secrets
 from keyfold.llm.similar_texts import one_per_component
 from keyfold.llm.toxicity import without_toxic
@@ -42,8 +42,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining documents into sequences of token ids."""
-    return packed_pieces(pack_documents(docs, os.environ["TOKENIZER_DIR"]))
+    """Pack the remaining documents into sequences. ``ids`` holds the token ids of each piece as
+    little-endian 32-bit numbers, ``ids_crc32`` their checksum."""
+    packed = pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
