@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["purchases", "shoppers", "scores", "key_counts", "readings", "raw_lines", "lineitem"]
+TABLES = ["purchases", "shoppers", "scores", "key_counts", "readings", "raw_lines", "lineitem", "events", "repo_documents"]
 
 
 def data_dir(scale: str) -> str:

@@ -19,6 +19,10 @@ MODULES = [
     "keyfold.plans.buyers",
     "keyfold.plans.rollups",
     "keyfold.plans.exchange",
+    "keyfold.plans.audits",
+    "keyfold.plans.forecasts",
+    "keyfold.plans.visits",
+    "keyfold.plans.credentials",
 ]
 
 
