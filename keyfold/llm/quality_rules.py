@@ -13,11 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.llm.samples import in_sample
 from keyfold.llm.text import text_or_empty, words
 from keyfold.sources.tables import read_table
 
-#: Documents read to estimate what the rules cost and reject.
+#: Documents drawn to estimate what the rules cost and reject, and how often a timed run goes through them.
 SAMPLE_DOCS = 500
+SAMPLE_PASSES = 5
 #: Windows of this many words are compared to find repetition inside a text.
 REPEAT_WORDS = 3
 SYMBOLS = r"[#*$%&|<>]"
@@ -109,12 +111,29 @@ def rules() -> dict[str, Column]:
 
 
 def cascade_order(sample: DataFrame, conditions: dict[str, Column]) -> list[str]:
-    """Rule names by rejections per second on a small measured sample, the best first."""
+    """Rule names by rejections per second on a small measured sample, the best first.
+
+    ``sample`` should be cached. Every rule runs twice over many passes of it and the faster run counts, less
+    the time of a run without a rule, so neither the first reading, nor compiling, nor starting a job is
+    taken for the cost of a rule.
+    """
+    passes = sample.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_PASSES))))
+
+    def timed(condition: Column) -> tuple[float, float]:
+        seconds = []
+        for _ in range(2):
+            began = time.perf_counter()
+            share = passes.agg(F.avg(condition.cast("int"))).first()[0] or 0.0
+            seconds.append(time.perf_counter() - began)
+        return share, min(seconds)
+
+    sample.count()
+    idle = timed(F.col("n_words") < 0)[1]
     gain = {}
     for name, condition in conditions.items():
-        began = time.perf_counter()
-        share = sample.agg(F.avg(condition.cast("int"))).first()[0] or 0.0
-        gain[name] = share / (time.perf_counter() - began)
+        share, seconds = timed(condition)
+        # Differences below a tenth of an idle run are noise.
+        gain[name] = share / max(seconds - idle, idle / 10)
     return sorted(gain, key=lambda name: -gain[name])
 
 
@@ -126,7 +145,8 @@ def filter_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str
     other than the two named are ignored.
     """
     conditions = rules()
-    sample = measured(docs.limit(SAMPLE_DOCS), id_column, text_column).cache()
+    drawn = docs.where(in_sample(id_column, min(1.0, SAMPLE_DOCS / max(1, docs.count()))))
+    sample = measured(drawn, id_column, text_column).cache()
     order = cascade_order(sample, conditions)
     sample.unpersist()
     # Each later rule stands in the ELSE branch of the one before, so it runs only if needed.

@@ -4,7 +4,8 @@ Every word gets a class: insult, threat, target, negation, reported speech or no
 transducers read a clause's classes and raise or lower what an insult or threat in it weighs: aimed
 at somebody it counts more, negated or quoted less. They are composed into one machine. Insults are
 word beginnings learned from labelled text, so inflected forms and any language count; the other
-classes are short closed lists. A document's total is turned into a probability fitted on labels.
+classes are short closed lists. What a threat weighs is learned too. A document's total is turned into a
+probability fitted on labels.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.samples import in_sample
-from keyfold.llm.text import words
 from keyfold.sources.tables import read_table
 
 #: Labelled documents that the insults and the final curve are fitted on.
@@ -28,6 +28,8 @@ TRAINING_DOCS = 5_000
 STEM_LENGTHS = range(3, 9)
 #: Distinct toxic texts that must hold a beginning, and how much likelier than in others it must be.
 STEM_TEXTS, STEM_ODDS = 5, 30.0
+#: A threat weighs as much as a middling insult until this many labelled texts say otherwise.
+THREAT_TEXTS = 10
 #: Words a task remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
@@ -35,12 +37,14 @@ INSULT, THREAT, TARGET, NEGATION, REPORTED = "insult", "threat", "target", "nega
 #: Closed word classes in English, German, Spanish and French.
 CLASSES = {
     THREAT: "kill hurt shoot stab burn destroy töten umbringen matar quemar tuer brûler",
-    TARGET: "you your he she they them du dich ihr sie tú usted ustedes ellos tu toi vous ils elles",
-    NEGATION: "not never no isn't aren't nicht nie kein keine nunca jamás ne pas jamais",
+    TARGET: "you your he him she they them du dich ihr sie tú usted ustedes ellos tu toi vous ils elles",
+    NEGATION: "not never no cannot nicht nie kein keine nunca jamás ne pas jamais",
     REPORTED: "said says wrote called quoted sagte schrieb nannte dijo escribió llamó dit écrit appelé",
 }
 WORD_CLASS = {word: name for name, listed in CLASSES.items() for word in listed.split()}
 CLAUSE_END = re.compile(r"[.!?;:,\n]+")
+#: Runs of letters, so quotes, brackets and asterisks around a word do not hide it; "won't" is one word.
+WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*")
 
 
 @dataclass(frozen=True)
@@ -53,12 +57,15 @@ class Transducer:
         return self.moves.get((state, word_class), (state, 1.0))
 
 
-#: A threat needs somebody it is aimed at; one that comes first waits for its target.
-AIMED = Transducer({(0, TARGET): (1, 1.0), (0, THREAT): (0, 1.5), (1, INSULT): (1, 1.5), (1, THREAT): (1, 1.5)})
+AIMED = Transducer({(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.5)})
 NEGATED = Transducer({(0, NEGATION): (1, 1.0), (1, INSULT): (0, 0.6), (1, THREAT): (0, 0.3)})
 QUOTED = Transducer({(0, REPORTED): (1, 1.0), (1, INSULT): (1, 0.7), (1, THREAT): (1, 0.5)})
 
 
+#: A threat counts this much more if its target is the next word: "kill you", but not "they burn wood".
+DIRECT = 2.0
+
+
 @dataclass
 class Grammar:
     """The composition of several transducers, its states built when first reached."""
@@ -71,49 +78,54 @@ class Grammar:
 
         Threats count once the clause has named a target, before or after them.
         """
-        state, total, waiting, aimed = (0,) * len(self.parts), 0.0, 0.0, False
+        state, total, waiting, aimed, latest = (0,) * len(self.parts), 0.0, 0.0, False, 0.0
         for word_class, weight in tokens:
             if (state, word_class) not in self.moves:
                 steps = [part.step(s, word_class) for part, s in zip(self.parts, state, strict=True)]
                 self.moves[state, word_class] = tuple(s for s, _ in steps), float(np.prod([f for _, f in steps]))
             state, factor = self.moves[state, word_class]
-            aimed = aimed or word_class == TARGET
             if word_class == THREAT:
-                waiting += weight * factor
-            else:
-                total += weight * factor
+                latest = weight * factor
+                waiting += latest
+                continue
+            if word_class == TARGET:
+                aimed = True
+                waiting += latest * (DIRECT - 1)
+            latest = 0.0
+            total += weight * factor
         return total + waiting if aimed else total
 
 
 class WordWeights(dict):
     """``word -> (class, weight)``, worked out once per distinct word."""
 
-    def __init__(self, stems: dict[str, float]):
+    def __init__(self, stems: dict[str, float], threat: float):
         super().__init__()
-        self.stems = stems
+        self.stems, self.threat = stems, threat
 
     def __missing__(self, word: str) -> tuple[str, float]:
         weight = max((self.stems.get(word[:n], 0.0) for n in STEM_LENGTHS), default=0.0)
-        kind = INSULT if weight else WORD_CLASS.get(word, "")
-        self[word] = found = (kind, weight or float(kind == THREAT))
+        kind = INSULT if weight else NEGATION if word.endswith("n't") else WORD_CLASS.get(word, "")
+        self[word] = found = (kind, self.threat if kind == THREAT else weight)
         return found
 
 
 def text_weight(text: str, lexicon: WordWeights, grammar: Grammar) -> float:
-    text = text.lower()
+    text = text.lower().replace("\u2019", "'")
     # Most texts have no insult or threat; only the others are cut into clauses.
-    if not any(lexicon[word][1] for word in set(CLAUSE_END.sub(" ", text).split())):
+    if not any(lexicon[word][1] for word in set(WORD.findall(text))):
         return 0.0
-    return sum(grammar.clause_weight([lexicon[w] for w in clause.split()]) for clause in CLAUSE_END.split(text))
+    return sum(grammar.clause_weight([lexicon[w] for w in WORD.findall(clause)]) for clause in CLAUSE_END.split(text))
 
 
-def weigh(docs: DataFrame, stems: dict[str, float], text_column: str = "text") -> DataFrame:
-    """``docs`` with its text replaced by ``weight``, the sum over its clauses."""
+def weigh(docs: DataFrame, stems: dict[str, float], threat: float, text_column: str = "text") -> DataFrame:
+    """``docs`` with its text replaced by ``weight``, the sum over its clauses, where ``threat`` is what a
+    threat weighs."""
     sent = docs.sparkSession.sparkContext.broadcast(stems)
     rest = [f.name for f in docs.schema.fields if f.name != text_column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, grammar = WordWeights(sent.value), Grammar()
+        lexicon, grammar = WordWeights(sent.value, threat), Grammar()
         for batch in batches:
             if len(lexicon) > REMEMBERED_WORDS:
                 lexicon.clear()
@@ -131,7 +143,7 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     if not sizes.get(1) or not sizes.get(0):
         return {}
     stems_of = lambda word: F.array(*[F.substring(word, 1, n) for n in STEM_LENGTHS])
-    stems = F.array_distinct(F.flatten(F.transform(F.array_distinct(words(F.lower("text"))), stems_of)))
+    stems = F.array_distinct(F.flatten(F.transform(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), stems_of)))
     counted = (
         texts.repartition(16)
         .select("toxic", F.explode_outer(stems).alias("stem"))
@@ -143,6 +155,20 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     return {r["stem"]: r["weight"] for r in kept.select("stem", F.log(odds).alias("weight")).collect()}
 
 
+def threat_weight(sample: DataFrame, stems: dict[str, float]) -> float:
+    """What a threat weighs: its log odds in the labelled texts that aim one at somebody, drawn towards the
+    median insult, which stands for THREAT_TEXTS texts."""
+    usual = float(np.median(list(stems.values()))) if stems else 0.0
+    threatens = F.col("weight") > 0.5
+    texts = weigh(sample.select("text", "toxic"), {}, 1.0).groupBy("toxic").agg(
+        F.count("*").alias("n"), F.sum(threatens.cast("int")).alias("hits")
+    )
+    found = {r["toxic"]: (r["hits"], r["n"]) for r in texts.collect()}
+    (bad, all_bad), (good, all_good) = found.get(1, (0, 0)), found.get(0, (0, 0))
+    odds = (bad + 0.5) / (all_bad + 1) / ((good + 0.5) / (all_good + 1))
+    return max(0.0, float((bad + good) * np.log(odds) + THREAT_TEXTS * usual) / (bad + good + THREAT_TEXTS))
+
+
 def fit_curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a logistic curve, by Newton's method with a little shrinkage."""
     if not toxic.any():
@@ -160,6 +186,7 @@ def fit_curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 @dataclass
 class ToxicityModel:
     stems: dict[str, float]
+    threat: float
     intercept: float
     slope: float
 
@@ -174,19 +201,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         docs.select("doc_id", "text").where(drawn & F.col("text").isNotNull()).join(labels.where(drawn), "doc_id")
     ).persist()
     stems = learn_stems(sample)
-    weighed = weigh(sample.select("text", "toxic"), stems).toArrow()
+    threat = threat_weight(sample, stems)
+    weighed = weigh(sample.select("text", "toxic"), stems, threat).toArrow()
     sample.unpersist()
     x, toxic = (np.asarray(weighed.column(name)) for name in ("weight", "toxic"))
-    return ToxicityModel(stems, *fit_curve(np.minimum(x, 1e3) ** 0.5, toxic))
+    return ToxicityModel(stems, threat, *fit_curve(np.minimum(x, 1e3) ** 0.5, toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` (with ``text``) without its text, with ``score`` from 0 to 1.
 
-    Null and empty texts score as texts without any match.
+    Null and empty texts score as texts without any match. Texts are read whole; repeated rows each get the
+    same score, and an empty table stays empty.
     """
     z = model.intercept + model.slope * F.sqrt(F.least("weight", F.lit(1e3)))
-    return weigh(docs, model.stems).withColumn("score", 1 / (1 + F.exp(-z))).drop("weight")
+    return weigh(docs, model.stems, model.threat).withColumn("score", 1 / (1 + F.exp(-z))).drop("weight")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -80,14 +80,29 @@ def test_grammar_weighs_context():
     assert weigh([("threat", 1.0)]) == 0 < weigh([target, ("threat", 1.0)])
 
 
-def test_threats_count_before_their_target():
+def test_threats_need_a_target():
     """The threats are made up for the test."""
-    weight = lambda text: text_weight(text, WordWeights({}), Grammar())
-    assert weight("I will kill you") == weight("you I will kill.") == 1.5
-    assert weight("I will not kill you") < 1.5
+    weight = lambda text: text_weight(text, WordWeights({}, 1.0), Grammar())
+    assert weight("I will kill you") > weight("you I will kill.") == weight("they burn wood") == 1.0
+    assert weight("I will not kill you") == weight("I won\u2019t kill you") < weight("he said: I will kill you")
     assert weight("kill. You there") == weight("kill time") == 0
 
 
+def test_marks_do_not_hide_an_insult():
+    """The insult stands for a learned one."""
+    weight = lambda text: text_weight(text, WordWeights({"idiot": 4.0}, 1.0), Grammar())
+    marked = ['you "idiot"', "you (idiot)", "you *idiots*", "you idiot", "YOU \u201cIdiot\u201d", "you_idiot"]
+    assert {weight(text) for text in marked} == {6.0}
+
+
+def test_a_threat_alone_is_toxic(spark, folder):
+    """The threats are made up for the test."""
+    model = fit_toxicity(*[spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels")])
+    rows = [("I will kill you", 1), ("I won't kill you", 0), ("they burn wood", 0), ("kill the process", 0), (None, 0), ("", 0)]
+    scored = score_toxicity(spark.createDataFrame(rows, "text string, toxic int"), model).collect()
+    assert [int(r.score >= 0.5) for r in scored] == [r.toxic for r in scored]
+
+
 def test_perplexity_by_hand(spark):
     """Interpolated Kneser-Ney probabilities of word pairs, added up word by word."""
     trusted = [(i, t) for i, t in enumerate(["a b a b c", "a a b", "c a b d", "b b b a", "d", "e a b c a b"] * 3)]
