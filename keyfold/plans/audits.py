@@ -84,7 +84,9 @@ def set_aside_mistyped(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame
     """
     firsts = staged(first_arrivals(rows).withColumn("size", F.abs(F.col("quantity").cast("bigint"))), "first_arrivals")
     usual = exact_percentiles(firsts.where(F.col("product_id").isNotNull()), ["product_id"], "size", {"usual": 50})
-    usual = usual.select("product_id", F.greatest("usual", F.lit(1)).alias("usual_size"))
+    # Written first, its size is known: Spark sends a small table to all tasks and can split a busy product
+    # when it joins a large one.
+    usual = staged(usual.select("product_id", F.greatest("usual", F.lit(1)).alias("usual_size")), "usual_sizes")
     suspicious = F.coalesce(F.col("size") > SUSPICIOUS_TIMES * F.col("usual_size"), F.lit(False))
     judged = firsts.join(usual, "product_id", "left").select(
         *rows.columns, "usual_size", F.when(suspicious, "quarantine").otherwise("clean").alias("part")
