@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.operators.affinity import top_companions, top_offers
+from keyfold.operators.affinity import held_items, top_companions, top_offers
 from keyfold.operators.ranking import score_edges, score_of
 from keyfold.operators.relational import unnest
 from keyfold.plans.common import purchases
@@ -50,8 +50,9 @@ SELECT product_id, rank, other_product_id, n_shared, overlap FROM companions
 def buyer_offers_job(spark: SparkSession, folder: str) -> DataFrame:
     """For every buyer up to 5 products not bought yet that go with what they bought."""
     rows = purchases(spark, folder)
-    companions = staged(top_companions(rows, "user_id", "product_id", 5), "companions")
-    offers = top_offers(rows, "user_id", "product_id", companions, 5)
+    held = held_items(rows, "user_id", "product_id")
+    companions = staged(top_companions(rows, "user_id", "product_id", 5, held), "companions")
+    offers = top_offers(rows, "user_id", "product_id", companions, 5, held)
     named = offers.select(F.col("owner").alias("user_id"), "rank", F.col("item").alias("product_id"), "n_votes")
     return staged(named, "buyer_offers")
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyfold.operators import affinity
 from keyfold.operators.affinity import top_companions
@@ -44,6 +45,13 @@ def test_companions_match_all_pairs(spark, monkeypatch, wide):
     assert top_companions(table.where("false"), "owner", "item").collect() == []
 
 
+def test_pairs_travel_as_lists(spark):
+    """An owner's items move as one row each, not as one row for every pair of them."""
+    held = spark.range(40).select(F.lit("u").alias("owner"), affinity.known(F.col("id"), F.col("id") + 1, F.lit(0)).alias("known"))
+    met = affinity.met_items(held).collect()
+    assert len(met) == 39 and sorted(len(row.others) for row in met) == list(range(1, 40))
+
+
 @pytest.mark.parametrize("values", [[5], [1, 1, 1, 2], [3] * 50 + [4], list(range(103)), [7, 7, 8, 9, 9, 9, 10, 11]])
 def test_scores_match_ranks(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v long").repartition(3)
