@@ -1,7 +1,7 @@
 """Text quality by perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of word pairs, counted over up to half a million
-trusted documents. A document is kept when its perplexity is no higher than nearly all trusted documents of
+The model is an interpolated modified Kneser-Ney model of word pairs, counted over all trusted documents
+but those held back for the thresholds. A document is kept when its perplexity is no higher than nearly all trusted documents of
 its language reach.
 
 Pair counts grow with the trusted text, so they stay in shards. Each document's pairs are dealt to the
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,14 @@ from pyspark.sql import functions as F
 from keyfold.llm.backoff_model import count_words, tokens
 from keyfold.llm.char_models import discounts
 from keyfold.llm.components import stored
-from keyfold.llm.samples import in_sample
 from keyfold.llm.shingles import Block, blocks, by_shard, mix
 from keyfold.sources.tables import read_table
 
 #: There are at most this many words with a symbol of their own.
 SYMBOLS = 1 << 18
-#: About this many trusted documents are learned from, drawn by a hash if there are more. Their ids are
-#: sent to every task, so that no text has to move.
-TRAINING_DOCS = 500_000
+#: Ids of trusted documents are sent to the texts, about this many at once, so that no text has to move. With
+#: more of them the texts are read once for each such part and the counts added up.
+IDS_AT_ONCE = 2_000_000
 #: Share of trusted documents that a language's threshold lets through.
 TRUSTED_SHARE = 0.995
 #: One in this many trusted texts is kept from learning and sets the thresholds.
@@ -99,14 +99,23 @@ def count_pairs(texts: DataFrame, known: np.ndarray, shards: int) -> DataFrame:
     return counted.groupBy("shard", "pair").agg(F.sum("n").alias("n"))
 
 
-def fit_pairs(texts: DataFrame, shards: int) -> tuple[PairModel, DataFrame]:
-    """The model of all ``texts`` and its table of pair counts."""
-    words = stored(count_words(texts), "words")
+def added_up(counts: Iterator[DataFrame], label: str) -> DataFrame:
+    """The sum of ``n`` over tables of counts, which are written one after the other."""
+    tables = [stored(table, label) for table in counts]
+    if len(tables) == 1:
+        return tables[0]
+    keys = [c for c in tables[0].columns if c != "n"]
+    return stored(reduce(DataFrame.unionByName, tables).groupBy(*keys).agg(F.sum("n").alias("n")), label)
+
+
+def fit_pairs(parts: list[DataFrame], shards: int) -> tuple[PairModel, DataFrame]:
+    """The model of the texts of all ``parts`` and its table of pair counts."""
+    words = added_up(map(count_words, parts), "words")
     types, total = words.agg(F.count("*"), F.sum("n")).first()
     common = words.where(F.col("n") * SYMBOLS >= (total or 0)).select("word").toArrow()
     known = np.sort(np.asarray(common["word"]).astype(np.int64).view(np.uint64))
     size = len(known) + 2
-    pairs = stored(count_pairs(texts, known, shards), "pairs")
+    pairs = added_up((count_pairs(texts, known, shards) for texts in parts), "pairs")
 
     seen = [F.count_if(F.col("n") == r) for r in (1, 2, 3, 4)]
     taken = discounts(np.array(pairs.agg(*seen).first(), float))
@@ -210,9 +219,10 @@ def filter_by_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         (F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0).alias("held"),
     )
     ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-    share = min(1.0, TRAINING_DOCS / max(1, ids.count()))
-    drawn = ids.where(in_sample("doc_id", share))
-    learned = docs.where("not held and text is not null").join(F.broadcast(drawn), "doc_id", "left_semi")
+    n_parts = max(1, -(-ids.count() // IDS_AT_ONCE))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(n_parts))
+    to_learn = docs.where("not held and text is not null")
+    learned = [to_learn.join(F.broadcast(ids.where(part == k)), "doc_id", "left_semi") for k in range(n_parts)]
     model, pairs = fit_pairs(learned, shards)
     scored = score_texts(docs, model, pairs, shards).withColumn(
         "perplexity", F.when(F.col("n_tokens") > 1, F.exp(-F.col("log_p") / F.col("n_tokens")))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keyfold.llm import trusted_text
 from keyfold.llm.backoff_model import score_texts
 from keyfold.llm.char_models import CharModel, discounts
 from keyfold.llm.language_id import document_languages, fit_languages, identify_language
@@ -152,3 +153,14 @@ def test_empty_tables(spark):
         assert [r.predicted for r in score_toxicity(table, fit_toxicity(table, labels)).selectExpr("int(score >= 0.5) predicted").collect()] == [0] * n
         assert [r.lang_pred for r in identify_language(table, fit_languages(table)).collect()] == ["und"] * n
         assert [r.kept for r in filter_by_perplexity(table, labels).collect()] == [False] * n
+
+
+def test_all_trusted_text_is_learned(spark, monkeypatch):
+    """However few ids are sent at once, every trusted document counts."""
+    texts = [f"a b w{i % 7} c w{i % 5} d w{i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    ids = docs.where("doc_id % 3 > 0").select("doc_id")
+    read = lambda: {r.doc_id: (round(r.perplexity, 4), r.kept) for r in filter_by_perplexity(docs, ids).collect()}
+    at_once = read()
+    monkeypatch.setattr(trusted_text, "IDS_AT_ONCE", 15)
+    assert read() == at_once
