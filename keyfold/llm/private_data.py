@@ -3,9 +3,10 @@
 Strict formats find e-mail addresses, IP addresses, card and phone numbers. High-recall generators
 then propose looser spans that may overlap, gradient-boosted trees score them from their format and the
 characters around them, and the best of those that overlap is taken. The trees are fitted on strict
-matches of a bounded sample and on invented ones, rewritten without the marks that give them away, against
-harmless numbers and phrases in the same places. They become one Spark expression, so texts are scored in
-place.
+matches of all texts and on invented ones, rewritten without the marks that give them away, against
+harmless numbers and phrases in the same places. Candidates with equal features are fitted as one row with
+a weight, so what the trees read hardly grows with the texts. They become one Spark expression, so texts are
+scored in place.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm.samples import in_sample
 from keyfold.llm.text import count_kind, match_spans, overlaps_any, span_list
 from keyfold.sources.tables import read_table
 
@@ -51,9 +51,10 @@ DATE = (
 #: An address whose host has a domain.
 HOST = r"(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}\.?$"
 
-#: Documents and invented numbers and addresses that the trees are fitted on, and the trees' size.
-TRAINING_DOCS = 20_000
+#: Invented numbers and addresses that the trees are fitted on; each weighs one for every so many documents.
 INVENTED = 200
+INVENTED_PER_DOCS = 20_000
+#: The trees' size.
 TREES = 8
 DEPTH = 3
 #: Among candidates that are not personal data, at most this share may pass.
@@ -122,11 +123,14 @@ def best_apart(spans: Column) -> Column:
     return F.aggregate(spans, F.slice(spans, 1, 0), step)
 
 
-def features(text: Column, span: Column) -> dict[str, Column]:
-    """Format and context of a candidate as doubles."""
-    value = span["value"]
-    count = lambda pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
+def before_and_after(text: Column, span: Column) -> tuple[Column, Column]:
+    """The characters around a candidate that its features depend on."""
     before = F.substring(text, F.greatest(F.lit(1), span["start"] - 15), F.least(F.lit(16), span["start"]))
+    return before, F.substring(text, span["end"] + 1, F.lit(1))
+
+
+def format_features(value: Column) -> dict[str, Column]:
+    count = lambda pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
     return {
         "length": F.char_length(value).cast("double"),
         "digits": F.char_length(digits(value)).cast("double"),
@@ -137,12 +141,22 @@ def features(text: Column, span: Column) -> dict[str, Column]:
         "letters": count(r"[A-Za-z]"),
         "date": value.rlike(DATE).cast("double"),
         "host": value.rlike(HOST).cast("double"),
+    }
+
+
+def context_features(before: Column, after: Column) -> dict[str, Column]:
+    return {
         "cue": before.rlike(CUES).cast("double"),
         "glued": before.rlike(r"[\p{L}0-9=_/-]$").cast("double"),
-        "goes_on": F.substring(text, span["end"] + 1, F.lit(1)).rlike(r"[\p{L}0-9_]").cast("double"),
+        "goes_on": after.rlike(r"[\p{L}0-9_]").cast("double"),
     }
 
 
+def features(text: Column, span: Column) -> dict[str, Column]:
+    """Format and context of a candidate as doubles."""
+    return format_features(span["value"]) | context_features(*before_and_after(text, span))
+
+
 def rewritten(span: Column) -> Column:
     """Other forms of a strict phone number or address, as ``array<struct<value, label>>``.
 
@@ -209,7 +223,7 @@ def probability(model: GBTClassificationModel, inputs: list[Column]) -> Column:
 
 
 def invented_sources(spark: SparkSession) -> DataFrame:
-    """Made-up phone numbers and addresses as ``text, source``, so that trees can be fitted for any table."""
+    """Made-up phone numbers and addresses as ``before, after, source``, so that trees can be fitted for any table."""
     ids = spark.range(INVENTED).withColumn("hash", F.md5(F.col("id").cast("string")))
     number = F.translate("hash", "abcdef", "234567")
     name = F.translate("hash", "0123456789", "ghijklmnop")
@@ -218,62 +232,56 @@ def invented_sources(spark: SparkSession) -> DataFrame:
     email = F.concat(part(name, 1, 3), F.lit("."), part(name, 4, 5), F.lit("@"), part(name, 9, 6), F.lit(".org"))
     kinds = F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in (("phone", phone), ("email", email))])
     made = ids.select(F.explode(kinds).alias("made")).select("made.*")
-    end = F.char_length("value") + 1
-    return made.select(
-        F.concat(F.lit(" "), "value", F.lit(" ")).alias("text"),
-        F.struct("kind", F.lit(1).alias("start"), end.alias("end"), "value").alias("source"),
-    )
+    return made.select(F.lit(" ").alias("before"), F.lit(" ").alias("after"), F.struct("kind", "value").alias("source"))
 
 
-def fit_trees(docs: DataFrame, text_column: str) -> tuple[GBTClassificationModel, float]:
-    """The trees and the calibrated threshold.
-
-    The sample is spread over the table by a hash of the text and holds about TRAINING_DOCS rows.
-    """
-    share = min(1.0, TRAINING_DOCS / max(1, docs.count()))
+def labelled_candidates(docs: DataFrame, text_column: str) -> DataFrame:
+    """Features and ``label`` of candidates from all texts, with ``n``, how many are alike, and ``held``."""
+    weight = max(1, docs.count() // INVENTED_PER_DOCS)
     text = F.col(text_column)
-    sample = (
-        docs.where(in_sample(text, share))
-        .where(text.rlike(r"[0-9]{3}|@"))
-        .select(text.alias("text"), loose_spans(text).alias("loose"), strict_spans(text).alias("strict"))
+    spans = docs.where(text.rlike(r"[0-9]{3}|@")).select(
+        text.alias("text"), loose_spans(text).alias("loose"), strict_spans(text).alias("strict")
     )
-    around = lambda s: (F.substring("text", F.greatest(F.lit(1), s["start"] - 15), F.least(F.lit(16), s["start"])), F.substring("text", s["end"] + 1, F.lit(1)))
-    source = F.col("source")
-    before, after = around(source)
-    start, value = F.char_length("before"), F.col("form.value")
-    made = (
-        sample.select("text", F.explode(F.filter("strict", lambda s: s["kind"].isin("phone", "email"))).alias("source"))
-        .unionByName(invented_sources(docs.sparkSession))
-        .select(before.alias("before"), after.alias("after"), source["value"].alias("origin"), F.explode(rewritten(source)).alias("form"))
-        .where(value.rlike(f"^(?:{LOOSE})$"))
-        .select(
-            F.concat("before", value, "after").alias("text"),
-            F.struct(start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value")).alias("span"),
-            "origin",
-            F.col("form.label").alias("label"),
-        )
+    names = ("start", "end", "kind", "value")
+    same = lambda s: F.struct(*[s[n].alias(n) for n in names])
+    sources = F.concat(
+        F.transform(F.filter("strict", lambda s: s["kind"].isin("phone", "email")), same),
+        F.transform(F.filter("loose", lambda s: ~overlaps_any(s, F.col("strict"))), same),
     )
-    # Numbers of the texts themselves that are known to be harmless: dates and parts of longer words.
-    found = sample.select("text", "strict", F.explode("loose").alias("span")).where(~overlaps_any(F.col("span"), F.col("strict")))
-    known = features(F.col("text"), F.col("span"))
-    harmless = found.where((known["date"] + known["glued"] + known["goes_on"]) > 0).select(
-        "text", F.struct("span.start", "span.end", "span.value").alias("span"), F.col("span.value").alias("origin"), F.lit(0.0).alias("label")
+    before, after = before_and_after(F.col("text"), F.col("source"))
+    found = spans.select("text", F.explode(sources).alias("source")).select(
+        before.alias("before"), after.alias("after"), F.struct("source.kind", "source.value").alias("source"), F.lit(1).alias("n")
     )
-    candidates = made.unionByName(harmless)
-    inputs = features(F.col("text"), F.col("span"))
-    rows = (
-        candidates.select(
-            *[c.alias(n) for n, c in inputs.items()],
-            "label",
-            (F.pmod(F.xxhash64("origin"), F.lit(4)) == 0).alias("held"),
-        )
-        .repartition(4)
-        .persist()
+    every = found.unionByName(invented_sources(docs.sparkSession).withColumn("n", F.lit(weight)))
+    # A text's own number serves as it is, if a date or part of a longer word shows that it is harmless.
+    own = F.col("source.kind") == "other"
+    as_it_is = F.array(F.struct(F.col("source.value").alias("value"), F.lit(0.0).alias("label")))
+    context = context_features(F.col("before"), F.col("after"))
+    forms = every.select(
+        *[c.alias(name) for name, c in context.items()],
+        own.alias("own"),
+        (F.pmod(F.xxhash64("source.value"), F.lit(4)) == 0).alias("held"),
+        "n",
+        F.explode(F.when(own, as_it_is).otherwise(rewritten(F.col("source")))).alias("form"),
+    )
+    shape = format_features(F.col("form.value"))
+    harmless = (shape["date"] + F.col("glued") + F.col("goes_on")) > 0
+    return (
+        forms.where(F.when(F.col("own"), harmless).otherwise(F.col("form.value").rlike(f"^(?:{LOOSE})$")))
+        .select(*[c.alias(name) for name, c in shape.items()], *context, "form.label", "held", "n")
+        .groupBy(*shape, *context, "label", "held")
+        .agg(F.sum("n").alias("n"))
     )
-    assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=16, seed=7).fit(assembled.where("not held"))
+
+
+def fit_trees(docs: DataFrame, text_column: str) -> tuple[GBTClassificationModel, float]:
+    """The trees and the calibrated threshold."""
+    rows = labelled_candidates(docs, text_column).repartition(4).persist()
+    inputs = [c for c in rows.columns if c not in ("label", "held", "n")]
+    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=16, seed=7, weightCol="n").fit(assembled.where("not held"))
     score = probability(model, [F.col(n) for n in inputs])
-    edge = lambda label, share: F.percentile_approx(F.when(F.col("label") == label, score), share, 1000)
+    edge = lambda label, share: F.percentile(F.when(F.col("label") == label, score), share, F.col("n"))
     harmless_most, private_least = rows.where("held").agg(edge(0, 1 - FALSE_SHARE), edge(1, FALSE_SHARE)).first()
     rows.unpersist()
     # Between the classes where they are apart; otherwise the harmless ones decide.
