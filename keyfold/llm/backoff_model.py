@@ -3,14 +3,14 @@
 Good-Turing discounts take a little from n-grams seen up to five times; what a context gives up goes
 to the words never seen after it, in proportion to their own probability and exactly normalised.
 
-Contexts are *symbols*: each word that makes up at least one part in SYMBOLS of all tokens is a symbol
-of its own, all rarer words share one. So the symbol table has a proven size, while pair counts and
-word counts grow with the corpus and stay in shards. A rare word's probability is that of the rare
-symbol after its context times the word's own share among rare words, so all words sum to one.
-
-The corpus is dealt to shards once. A shard holds all occurrences of its pairs and words, counts those
-of training texts, and returns sums per document. What depends on the whole corpus, discounts and
-backoff weights, is added at the end.
+Every word is a context of its own. A word that makes up at least one part in SYMBOLS of all tokens is
+a *symbol*: its count is known to every task, and there is a proven number of them. Counts of all rarer
+words, and of all pairs, grow with the corpus and stay in shards.
+
+The corpus is dealt to shards once. A pair with a rare word goes where that word's occurrences are
+counted, or else where its rare context's pairs are; pairs of symbols are spread evenly. A shard counts
+the pairs of training texts and returns sums per document. What no shard knows by itself is added at the
+end: the discounts, and for pairs never seen the weight that their context leaves to other words.
 """
 
 from __future__ import annotations
@@ -27,13 +27,16 @@ from keyfold.llm.components import stored
 from keyfold.llm.shingles import blocks, by_shard, mix, word_hashes
 from keyfold.sources.tables import read_table
 
-#: A word with at least this part of all tokens is a symbol, so there are no more symbols than this.
+#: A word with at least this part of all tokens is a symbol, so there are no more symbols than this, but
+#: for the end of a text, which always is one.
 SYMBOLS = 1 << 18
 #: Counts up to this one are discounted by Good-Turing; larger ones give up half an occurrence.
 DISCOUNTED = 5
 END = np.array([xxhash.xxh3_64_intdigest(b"\n")], np.uint64)
 #: Set in a document's place when the model must not learn from it.
 HELD_OUT = np.uint16(1 << 15)
+#: Set in the hash of a rare word, which tells it from the number of a symbol. As a signed number it is negative.
+RARE = np.uint64(1 << 63)
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -79,29 +82,27 @@ class Vocabulary:
         small = sum(totals[f"t{r}"] * r * (1 - self.keep[r]) for r in range(1, DISCOUNTED + 1))
         #: Mass that known words give up: the chance of an unknown word.
         self.unknown = (small + 0.5 * totals["large"]) / self.total if self.total else 1.0
-        common = words.where(F.col("n") * SYMBOLS >= self.total).toArrow()
+        is_end = F.col("word") == int(END.view(np.int64)[0])
+        common = words.where((F.col("n") * SYMBOLS >= self.total) | is_end).toArrow()
         hashes = np.asarray(common["word"]).astype(np.int64).view(np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.counts = hashes[order], np.asarray(common["n"]).astype(np.int64)[order]
-        own = self.word_p(self.counts)
-        #: Log probability by symbol; the last two are the rare symbol and the start of a text.
-        self.rare = max(1.0 - own.sum(), 1e-12)
-        self.symbol_p = np.concatenate([own, [self.rare, 0.0]])
-
-    @property
-    def size(self) -> int:
-        return len(self.symbol_p)
+        self.symbol_p = self.word_p(self.counts)
+        #: The number that stands before a text's first word, and how often each symbol and it were followed.
+        self.start = len(hashes)
+        self.followed = np.maximum(np.append(self.counts, self.counts[self.hashes == END[0]].sum()), 1)
 
     def word_p(self, counts: np.ndarray) -> np.ndarray:
         if not self.total:
             return np.full(len(counts), self.unknown)
         return np.where(counts > 0, kept_count(counts, self.keep) / self.total, self.unknown)
 
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's symbol, or its marked hash when it is rare."""
         if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
+            return hashes | RARE
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, len(self.hashes))
+        return np.where(self.hashes[at] == hashes, at.astype(np.uint64), hashes | RARE)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -115,123 +116,155 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-PAIR, WORD, HEAD = 0, 1, 2
-DEALT = "shard int, block bigint, kind int, keys binary, counts binary, docs binary, ids array<bigint>, base array<double>, known array<bigint>, sizes array<bigint>, held array<boolean>"
+HEAD = [("ids", pa.list_(pa.int64())), ("base_common", pa.list_(pa.float64())), ("known_common", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_()))]
+HEAD_DDL = "ids array<bigint>, base_common array<double>, known_common array<bigint>, sizes array<bigint>, held array<boolean>"
+DEALT = f"shard int, block bigint, contexts binary, words binary, docs binary, {HEAD_DDL}"
+DEALT_SCHEMA = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("contexts", pa.binary()), ("words", pa.binary()), ("docs", pa.binary()), *HEAD])
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers by byte position, which the shuffle's compression shrinks well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of packed ones, and where those of each row end; nulls are left out."""
+    size = np.dtype(kind).itemsize
+    rows = [np.frombuffer(data.as_buffer(), np.uint8).reshape(size, -1).T for data in column if data.is_valid]
+    ends = np.cumsum([len(row) for row in rows])
+    numbers = np.empty(ends[-1], kind)
+    np.concatenate(rows, out=numbers.view(np.uint8).reshape(-1, size))
+    return numbers, ends
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key one place where it is, and for each key its number among them.
+
+    Like np.unique, with half the memory.
+    """
+    order = np.argsort(keys)
+    keys = keys[order]
+    is_new = np.append(True, keys[1:] != keys[:-1])
+    del keys
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(is_new) - 1
+    return order[is_new], number
 
 
 def deal_tokens(docs: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
-    """Per block and shard its symbol pairs and rare words, each with the places of its documents."""
+    """Per block and shard the words dealt to it, each with the word before and the place of its document."""
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = pa.schema(
-        [("shard", pa.int32()), ("block", pa.int64()), ("kind", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("docs", pa.binary()),
-         ("ids", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())), ("known", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_()))]
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = sent.value
-        rare, start = words.size - 2, words.size - 1
-        log_count = np.log10(words.counts + 0.5)
+        vocabulary = sent.value
+        log_count = np.log10(vocabulary.counts + 0.5)
         for block in blocks(batches, tokens, ["doc_id", "held_out"]):
             places = block.docs
-            symbol = words.symbols(block.hashes)
-            common = symbol < rare
-            base = np.bincount(places[common], log_count[symbol[common]], len(block.rows))
-            known = np.bincount(places[common], minlength=len(block.rows))
-            ids, held = zip(*block.rows, strict=True)
-            head = [block.number % shards, block.number, HEAD, None, None, None, list(ids), base, known, block.sizes, list(held)]
-            context = np.roll(symbol, 1)
-            context[np.cumsum(block.sizes) - block.sizes] = start
-            marked = places | np.where(np.array(held, bool), HELD_OUT, np.uint16(0))[places]
-            rows = [head]
-            pairs = (context * words.size + symbol).astype(np.uint64)
-            for kind, keys, at in ((PAIR, pairs, marked), (WORD, block.hashes[~common], marked[~common])):
-                order = np.argsort(keys, kind="stable")
-                keys, at = keys[order], at[order]
-                for shard, chosen in by_shard(mix(keys, np.uint64(kind)), shards):
-                    own, counts = np.unique(keys[chosen], return_counts=True)
-                    rows.append([shard, block.number, kind, own.tobytes(), counts.astype(np.uint32).tobytes(), at[chosen].tobytes(), *[None] * 5])
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+            word = vocabulary.numbers(block.hashes)
+            common = word < RARE
+            ids, held = map(list, zip(*block.rows, strict=True))
+            rows = [{
+                "shard": block.number % shards, "block": block.number, "ids": ids, "held": held, "sizes": block.sizes,
+                "base_common": np.bincount(places[common], log_count[word[common]], len(ids)),
+                "known_common": np.bincount(places[common], minlength=len(ids)),
+            }]
+            context = np.roll(word, 1)
+            context[np.cumsum(block.sizes) - block.sizes] = vocabulary.start
+            places = places | np.where(held, HELD_OUT, np.uint16(0))[places]
+            counted_at = np.where(common, context, word)
+            # A frequent context's pairs are too many for one shard.
+            spread = np.where(counted_at < RARE, word, np.uint64(0))
+            for shard, at in by_shard(mix(counted_at, spread), shards):
+                # Like numbers side by side compress best.
+                at = at[np.lexsort((counted_at[at], common[at]))]
+                rows.append({"shard": shard, "block": block.number, "contexts": packed(context[at]), "words": packed(word[at]), "docs": packed(places[at])})
+            yield from pa.Table.from_pylist(rows, DEALT_SCHEMA).to_batches()
 
     return docs.select("doc_id", "text", "held_out").mapInArrow(run, DEALT)
 
 
-SUMS = [("docs", np.uint16), ("score", np.float32), ("base", np.float32), ("known", np.uint32), ("times", np.uint32), ("missed_docs", np.uint16), ("missed", np.uint32)]
-HEADS = ["ids", "base_common", "known_common", "sizes", "held"]
-CONTEXT = [f"t{r}" for r in range(1, DISCOUNTED + 2)] + ["large", "seen_p"]
+#: Sums of a shard per document of a block.
+SUMS = [("docs", np.uint16), ("score", np.float32), ("base", np.float32), ("known", np.uint32), ("times", np.uint32)]
+#: Beside the sums, a shard returns for each context how many pairs were seen so many times and the summed
+#: probability of their words, and for each pair never seen the place of its document and the context.
 PARTIAL = (
     "block bigint, " + ", ".join(f"{name} binary" for name, _ in SUMS)
-    + ", ids array<bigint>, base_common array<double>, known_common array<bigint>, sizes array<bigint>, held array<boolean>"
-    + ", context bigint, " + ", ".join(f"{name} double" for name in CONTEXT)
+    + f", {HEAD_DDL}, context bigint, seen int, pairs bigint, p double, place int"
+)
+PARTIAL_SCHEMA = pa.schema(
+    [("block", pa.int64()), *[(name, pa.binary()) for name, _ in SUMS], *HEAD]
+    + [("context", pa.int64()), ("seen", pa.int32()), ("pairs", pa.int64()), ("p", pa.float64()), ("place", pa.int32())]
 )
 
 
-def shard_scorer(sent, context_totals: np.ndarray):
-    """The function that turns one shard of :func:`deal_tokens` into sums per document and context."""
+def partial_rows(columns: dict) -> pa.Table:
+    """A table of PARTIAL with the given columns; the others are null."""
+    n = len(next(iter(columns.values())))
+    return pa.table([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in PARTIAL_SCHEMA], schema=PARTIAL_SCHEMA)
 
-    def run(table: pa.Table) -> pa.Table:
-        words = sent.value
-        rows: list[dict] = []
-        kinds = np.asarray(table["kind"])
-        for head in table.filter(pa.array(kinds == HEAD)).to_pylist():
-            names = zip(HEADS, ["ids", "base", "known", "sizes", "held"], strict=True)
-            rows.append({"block": head["block"]} | {to: head[name] for to, name in names})
-        for kind in (PAIR, WORD):
-            part = table.filter(pa.array(kinds == kind))
-            if not len(part):
-                continue
-            lists = {n: [np.frombuffer(b, t) for b in part[n].to_pylist()] for n, t in (("keys", np.uint64), ("counts", np.uint32), ("docs", np.uint16))}
-            keys, repeats, docs = (np.concatenate(lists[n]) for n in ("keys", "counts", "docs"))
-            learned = np.add.reduceat((docs < HELD_OUT).astype(np.int64), np.cumsum(repeats, dtype=np.int64) - repeats.astype(np.int64))
-            distinct, inverse = np.unique(keys, return_inverse=True)
-            counts = np.bincount(inverse, learned, len(distinct))
-            if kind == PAIR:
-                context, symbol = np.divmod(distinct, np.uint64(words.size))
-                context, symbol = context.astype(np.int64), symbol.astype(np.int64)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    seen = np.log(np.where(counts > DISCOUNTED, counts - 0.5, counts)) - np.log(context_totals[context])
-                    value = np.where(counts > 0, seen, np.log(words.symbol_p[symbol]))
-                rows += context_rows(context, counts, words.symbol_p[symbol])
-            else:
-                value = np.log(words.word_p(counts) / words.rare)
-                log_count = np.log10(counts + 0.5)
-            ends = np.cumsum([len(k) for k in lists["keys"]])
-            for i, block in enumerate(part["block"].to_pylist()):
-                event = np.repeat(inverse[ends[i] - len(lists["keys"][i]) : ends[i]], lists["counts"][i])
-                place = (lists["docs"][i] & (HELD_OUT - np.uint16(1))).astype(np.int64)
-                present, place = np.unique(place, return_inverse=True)
-                total = lambda weights, place=place, n=len(present): np.bincount(place, weights, n)
-                row = {"docs": present, "score": total(value[event])}
-                if kind == PAIR:
-                    c = counts[event]
-                    row["times"] = np.stack([total(c == r) for r in range(1, DISCOUNTED + 1)], axis=1)
-                    row |= {"missed_docs": present[place[c == 0]], "missed": context[event[c == 0]]}
-                else:
-                    row |= {"base": total(log_count[event]), "known": total(counts[event] > 0)}
-                rows.append({"block": block} | {n: row[n].astype(t).tobytes() for n, t in SUMS if n in row})
-        return pa.Table.from_pylist(rows, schema=PARTIAL_SCHEMA)
 
-    return run
+def shard_scorer(sent):
+    """The function that turns one shard of :func:`deal_tokens` into rows of PARTIAL."""
 
+    def run(table: pa.Table) -> pa.Table:
+        vocabulary = sent.value
+        is_head = pa.compute.is_valid(table["ids"])
+        heads, numbers = table.filter(is_head), np.asarray(table["block"].filter(pa.compute.invert(is_head))).astype(np.int64)
+        found = [partial_rows({name: heads[name].combine_chunks() for name in ["block", *[n for n, _ in HEAD]]})]
+        if not len(numbers):
+            return found[0]
+        (context, _), (word, _), (docs, ends) = (unpacked(table[n], t) for n, t in (("contexts", np.uint64), ("words", np.uint64), ("docs", np.uint16)))
+
+        # From here on context and word are those of distinct pairs, and pair is the place of each token's pair.
+        first, pair = distinct(mix(context, word))
+        context, word = context[first], word[first]
+        counts = np.bincount(pair, docs < HELD_OUT, len(first)).astype(np.int64)
+        rare, rare_context = word >= RARE, context >= RARE
+        _, same = np.unique(word[rare], return_inverse=True)
+        word_counts = np.bincount(same, counts[rare])[same].astype(np.int64)
+        p = np.empty(len(word))
+        p[~rare], p[rare] = vocabulary.symbol_p[word[~rare]], vocabulary.word_p(word_counts)
+        value = np.log(np.where(counts > 0, np.where(counts > DISCOUNTED, counts - 0.5, counts), p))
+        # Each pair's value is divided by its context's count: here for symbols, while a rare word's count
+        # is known where the word itself is and counts there for the word after it.
+        value[~rare_context] -= np.log(vocabulary.followed[context[~rare_context]])
+        value[rare] -= np.log(np.maximum(word_counts, 1))
+        base, known = np.zeros(len(word)), np.zeros(len(word))
+        base[rare], known[rare] = np.log10(word_counts + 0.5), word_counts > 0
+
+        learned = counts > 0
+        for seen in range(1, DISCOUNTED + 3):  # the last for all larger counts
+            such = np.flatnonzero(np.minimum(counts, DISCOUNTED + 2) == seen)
+            if len(such):
+                one, number = distinct(context[such])
+                found.append(partial_rows({
+                    "context": context[such[one]].view(np.int64), "seen": np.full(len(one), seen, np.int32),
+                    "pairs": np.bincount(number), "p": np.bincount(number, p[such]),
+                }))
+
+        places = docs & (HELD_OUT - np.uint16(1))
+        missed = np.flatnonzero(~learned[pair])
+        found.append(partial_rows({"block": numbers[np.searchsorted(ends, missed, side="right")], "place": places[missed].astype(np.int32), "context": context[pair[missed]].view(np.int64)}))
+
+        sums: dict[str, list] = {"block": numbers, **{name: [] for name, _ in SUMS}}
+        for start, end in zip(np.append(0, ends[:-1]), ends, strict=True):
+            own = pair[start:end]
+            present, place = np.unique(places[start:end], return_inverse=True)
+            total = lambda weights, place=place, n=len(present): np.bincount(place, weights, n)
+            times = np.stack([total(counts[own] == r) for r in range(1, DISCOUNTED + 1)], axis=1)
+            for (name, kind), column in zip(SUMS, (present, total(value[own]), total(base[own]), total(known[own]), times), strict=True):
+                sums[name].append(column.astype(kind).tobytes())
+        return pa.concat_tables([*found, partial_rows(sums)])
 
-PARTIAL_SCHEMA = pa.schema(
-    [("block", pa.int64())] + [(name, pa.binary()) for name, _ in SUMS]
-    + [("ids", pa.list_(pa.int64())), ("base_common", pa.list_(pa.float64())), ("known_common", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_()))]
-    + [("context", pa.int64())] + [(name, pa.float64()) for name in CONTEXT]
-)
+    return run
 
 
-def context_rows(context: np.ndarray, counts: np.ndarray, p: np.ndarray) -> list[dict]:
-    """Per context of a shard: pairs by count, discounted larger counts, probability of seen symbols."""
-    seen = counts > 0
-    present, place = np.unique(context[seen], return_inverse=True)
-    counts, p = counts[seen], p[seen]
-    columns = [np.bincount(place, counts == r, len(present)) for r in range(1, DISCOUNTED + 2)]
-    columns.append(np.bincount(place, np.where(counts > DISCOUNTED, counts - 0.5, 0), len(present)))
-    columns.append(np.bincount(place, p, len(present)))
-    return [
-        {"context": int(c)} | dict(zip(CONTEXT, map(float, values), strict=True))
-        for c, *values in zip(present, *columns, strict=True)
-    ]
+def context_weights(contexts: DataFrame, keep: np.ndarray) -> DataFrame:
+    """``context, weight``: log of what a context's pairs give up over the probability of words not seen after it."""
+    gives = [float(r * (1 - keep[r])) for r in range(1, DISCOUNTED + 1)] + [0.5, 0.5]
+    given = F.sum(F.element_at(F.array(*map(F.lit, gives)), F.col("seen")) * F.col("pairs"))
+    weight = F.log(given) - F.log(F.greatest(1 - F.sum("p"), F.lit(1e-12)))
+    return contexts.groupBy("context").agg(weight.alias("weight"))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -243,46 +276,35 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    words = stored(count_words(docs.where(~F.col("held_out"))), "words")
-    vocabulary = Vocabulary(words)
-    sent = spark.sparkContext.broadcast(vocabulary)
-    n_texts = words.where(F.col("word") == int(END.view(np.int64)[0])).agg(F.sum("n")).first()[0] or 0
-    # Every token but a text's end is followed by another one, and each text has one start.
-    followed = np.where(vocabulary.hashes == END[0], 0, vocabulary.counts)
-    end_is_rare = END[0] not in vocabulary.hashes
-    rare = vocabulary.total - vocabulary.counts.sum() - end_is_rare * n_texts
-    context_totals = np.concatenate([followed, [rare, n_texts]]).astype(float)
-
+    vocabulary = Vocabulary(stored(count_words(docs.where(~F.col("held_out"))), "words"))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scorer = shard_scorer(sent, context_totals)
+    scorer = shard_scorer(spark.sparkContext.broadcast(vocabulary))
     partial = stored(deal_tokens(docs, vocabulary, shards).groupBy("shard").applyInArrow(scorer, PARTIAL), "sums")
 
-    contexts = partial.where("context is not null").groupBy("context").agg(*[F.sum(c).alias(c) for c in CONTEXT]).toArrow()
-    columns = {name: np.asarray(contexts[name]).astype(float) for name in CONTEXT}
-    times = np.array([0.0] + [columns[f"t{r}"].sum() for r in range(1, DISCOUNTED + 2)])
-    keep = good_turing(times)
-    at = np.asarray(contexts["context"]).astype(np.int64)
-    used = columns["large"] + sum(columns[f"t{r}"] * r * keep[r] for r in range(1, DISCOUNTED + 1))
-    backoff = np.zeros(vocabulary.size)  # log weight; a context never seen leaves all to the word itself
-    left = np.maximum(1 - used / context_totals[at], 1e-12)
-    backoff[at] = np.log(left / np.maximum(1 - columns["seen_p"], 1e-12))
-    weights = spark.sparkContext.broadcast((np.log(keep[1:]), backoff, vocabulary.total, vocabulary.types))
+    contexts = partial.where("seen is not null").select("context", "seen", "pairs", "p")
+    times = dict(contexts.groupBy("seen").agg(F.sum("pairs")).collect())
+    keep = good_turing(np.array([times.get(r, 0) for r in range(DISCOUNTED + 2)], float))
+    weights = context_weights(contexts, keep)
+    missed = partial.where("place is not null").select("block", "place", "context")
+    # A context never seen leaves all to the word itself, so it needs no weight. Symbols may be missed very
+    # often, but there are few of them.
+    symbols, rare = F.col("context") >= 0, F.col("context") < 0
+    weighted = missed.where(symbols).join(F.broadcast(weights.where(symbols)), "context")
+    weighted = weighted.unionByName(missed.where(rare).join(weights.where(rare), "context"))
+    weighted = weighted.groupBy("block", "place").agg(F.sum("weight").alias("weight"))
+    log_keep, total, types = np.log(keep[1:]), vocabulary.total, vocabulary.types
 
     def finish(table: pa.Table) -> pa.Table:
-        log_keep, backoff, total, types = weights.value
-        is_head = pa.compute.is_valid(table["ids"])
-        head = table.filter(is_head).to_pylist()[0]
+        head = table.filter(pa.compute.is_valid(table["ids"])).to_pylist()[0]
         score, base = np.zeros(len(head["ids"])), np.array(head["base_common"])
         known = np.array(head["known_common"], np.int64)
-        for row in table.filter(pa.compute.invert(is_head)).select([n for n, _ in SUMS]).to_pylist():
-            v = {n: np.frombuffer(row[n], t) for n, t in SUMS if row[n] is not None}
-            score[v["docs"]] += v["score"]
-            if "times" in v:
-                score[v["docs"]] += v["times"].reshape(-1, DISCOUNTED) @ log_keep
-                score += np.bincount(v["missed_docs"], backoff[v["missed"]], len(score))
-            else:
-                base[v["docs"]] += v["base"]
-                known[v["docs"]] += v["known"]
+        for row in table.filter(pa.compute.is_valid(table["docs"])).select([n for n, _ in SUMS]).to_pylist():
+            v = {n: np.frombuffer(row[n], t) for n, t in SUMS}
+            score[v["docs"]] += v["score"] + v["times"].reshape(-1, DISCOUNTED) @ log_keep
+            base[v["docs"]] += v["base"]
+            known[v["docs"]] += v["known"]
+        left = table.filter(pa.compute.is_valid(table["place"]))
+        score[np.asarray(left["place"]).astype(np.int64)] += np.asarray(left["weight"]).astype(float)
         n = np.array(head["sizes"], np.int64)
         base = base - n * np.log10(total + 0.5 * (types + 1))
         return pa.table(
@@ -290,7 +312,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 
-    return partial.where("context is null").groupBy("block").applyInArrow(
+    sums = partial.where("seen is null and place is null").select("block", *[n for n, _ in SUMS + HEAD])
+    return sums.unionByName(weighted, allowMissingColumns=True).groupBy("block").applyInArrow(
         finish,
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )

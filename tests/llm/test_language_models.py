@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keyfold.llm import trusted_text
-from keyfold.llm.backoff_model import score_texts
+from keyfold.llm import backoff_model, trusted_text
+from keyfold.llm.backoff_model import good_turing, score_texts
 from keyfold.llm.char_models import CharModel, discounts
 from keyfold.llm.language_id import document_languages, fit_languages, identify_language
 from keyfold.llm.toxicity import Grammar, WordWeights, document_toxicity, fit_toxicity, score_toxicity, text_weight
@@ -45,6 +45,41 @@ def test_backoff_scores(spark):
     assert all(later < 1 - sum(mass[k] for k in range(1, n)) + 1e-6 for n, later in mass.items())
 
 
+@pytest.mark.parametrize("symbols", [1, 12, 1 << 18])
+def test_backoff_counts_each_rare_word_by_itself(spark, monkeypatch, symbols):
+    """Scores are those of a plain Katz model, whichever words are frequent enough to be symbols."""
+    monkeypatch.setattr(backoff_model, "SYMBOLS", symbols)
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{k}" for k in draw.zipf(1.4, 30) % 60) for _ in range(60)] + ["", None]
+    docs = [(i, t, i % 4 == 1) for i, t in enumerate(texts)] + [(100, "new w1 new w2 w59 w58", True)]
+    rows = score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean")).collect()
+
+    tokens = lambda text: [*(text or "").split(), "end"]
+    learned = [tokens(t) for _, t, held in docs if not held]
+    words = Counter(w for own in learned for w in own)
+    pairs = Counter(p for own in learned for p in zip(["start", *own], own, strict=False))
+    keep = [good_turing(np.bincount(np.minimum([*c.values()], 7), minlength=8)[:7].astype(float)) for c in (words, pairs)]
+    kept = lambda n, keep: n - 0.5 if n > 5 else n * keep[n]
+    total = sum(words.values())
+    single = {w: kept(n, keep[0]) / total for w, n in words.items()}
+    after = defaultdict(dict)
+    for (c, w), n in pairs.items():
+        after[c][w] = n
+
+    def p(c, w):
+        alone = single.get(w, 1 - sum(single.values()))
+        if c not in after:
+            return alone
+        n = sum(after[c].values())
+        if w in after[c]:
+            return kept(after[c][w], keep[1]) / n
+        left = 1 - sum(kept(k, keep[1]) for k in after[c].values()) / n
+        return alone * left / (1 - sum(single[v] for v in after[c]))
+
+    expected = {i: sum(math.log10(p(c, w)) for c, w in zip(["start", *tokens(t)], tokens(t), strict=False)) for i, t, _ in docs}
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(expected, abs=1e-4)
+
+
 def test_counts_of_a_very_long_text(spark):
     text = " ".join(f"w{i}" for i in range(600_000))
     docs = spark.createDataFrame([(1, text, False), (2, text, True)], "doc_id long, text string, held_out boolean")
